@@ -84,30 +84,57 @@ def with_position(
     pos_col: str = POS,
 ) -> DataFrame:
     """Add a dense 0-based position per series, in (file, line, copy) order."""
+    blk = F.floor(F.col(line_col) / F.lit(layout.block_lines))
+    return positioned(df, keys, {"_b0": F.col(file_col), "_b1": blk}, [line_col, REP], pos_col)
+
+
+def with_time_position(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str = "timestamp",
+    tie_cols: Sequence[str] = ("src_file", "line_no"),
+    block_seconds: int = 3600,
+    pos_col: str = POS,
+) -> DataFrame:
+    """Add a dense 0-based position per series in time order, ties by arrival."""
+    blk = F.floor(F.unix_micros(F.col(time_col)) / F.lit(block_seconds * 1_000_000))
+    return positioned(df, keys, {"_b0": blk}, [time_col, *tie_cols, REP], pos_col)
+
+
+def positioned(
+    df: DataFrame,
+    keys: Sequence[str],
+    blocks: dict[str, Column],
+    order: Sequence[str],
+    pos_col: str = POS,
+) -> DataFrame:
+    """Dense positions from prefix sums over ordered blocks.
+
+    ``blocks`` maps helper names to block-key expressions whose lexicographic order
+    agrees with ``order``, the total order of rows within a block. Only the
+    small table of block counts is ordered per series; rows are numbered
+    within their own block.
+    """
     keys = list(keys)
-    blk = F.floor(F.col(line_col) / F.lit(layout.block_lines)).alias("_blk")
-    rows = df.withColumn("_blk", blk)
-    blocks = rows.groupBy(*keys, file_col, "_blk").agg(F.count(F.lit(1)).alias("_bn"))
-    before = (
+    bnames = list(blocks)
+    rows = df.select("*", *[e.alias(n) for n, e in blocks.items()])
+    counts = rows.groupBy(*keys, *bnames).agg(F.count(F.lit(1)).alias("_bn"))
+    earlier = (
         Window.partitionBy(*keys)
-        .orderBy(file_col, "_blk")
+        .orderBy(*bnames)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    blocks = blocks.select(
-        *keys,
-        file_col,
-        "_blk",
-        F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_boff"),
+    counts = counts.select(
+        *keys, *bnames, F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_boff")
     )
-    in_block = Window.partitionBy(*keys, file_col, "_blk").orderBy(line_col, REP)
+    in_block = Window.partitionBy(*keys, *bnames).orderBy(*order)
     rows = rows.withColumn("_rn", F.row_number().over(in_block))
-    on = [rows[k].eqNullSafe(blocks[k]) for k in keys + [file_col, "_blk"]]
-    joined = rows.join(blocks, on, "inner").select(
-        *[rows[c] for c in rows.columns], blocks["_boff"]
+    on = [rows[k].eqNullSafe(counts[k]) for k in keys + bnames]
+    joined = rows.join(counts, on, "inner").select(
+        *[rows[c] for c in rows.columns], counts["_boff"]
     )
-    return joined.withColumn(
-        pos_col, (F.col("_boff") + F.col("_rn") - F.lit(1)).cast("long")
-    ).drop("_blk", "_rn", "_boff")
+    out = joined.withColumn(pos_col, (F.col("_boff") + F.col("_rn") - F.lit(1)).cast("long"))
+    return out.drop(*bnames, "_rn", "_boff")
 
 
 def chunk(
@@ -141,11 +168,3 @@ def expand_copies(df: DataFrame) -> DataFrame:
     """Explode weighted rows back to one row per copy and drop helpers."""
     out = df.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col(WEIGHT))))
     return out.drop("_copy", WEIGHT, REP)
-
-
-def lag_in(col: str | Column, w: WindowSpec, offset: int = 1) -> Column:
-    return F.lag(col, offset).over(w)
-
-
-def lead_in(col: str | Column, w: WindowSpec, offset: int = 1) -> Column:
-    return F.lead(col, offset).over(w)
