@@ -35,6 +35,13 @@ class FeedSet:
         self.rules = rules
         self.parity = parity
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame], **kwargs) -> "FeedSet":
+        """A feed set over given raw frames (keys as the attribute names, e.g. spot_raw)."""
+        fs = cls(spark, "", **kwargs)
+        fs.__dict__.update(frames)
+        return fs
+
     # raw feeds -----------------------------------------------------------
     @cached_property
     def spot_raw(self) -> DataFrame:
