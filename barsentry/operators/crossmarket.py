@@ -279,3 +279,23 @@ def intrinsic_violations(options: DataFrame, spot: DataFrame, floor_share: float
     return j.filter(is_true(F.col("close") < F.lit(floor_share) * F.col("intrinsic"))).select(
         "symbol", "timestamp", "strike", "side", "close", "spot_close", "intrinsic"
     )
+
+
+EXPORT_COLUMNS = [
+    "finding", "symbol", "timestamp", "close", "near_month_close", "expiry", "strike", "close_ce",
+    "close_pe", "vix_close", "e_sf", "e_fo",
+]
+
+
+def parity_findings(residuals: DataFrame) -> DataFrame:
+    """All three parity finding lists in one table; absent columns are null."""
+    sf = parity_spot_futures_findings(residuals)
+    opt = parity_options_outliers(residuals).withColumn("finding", F.lit("options"))
+    return sf.unionByName(opt, allowMissingColumns=True).select(*EXPORT_COLUMNS)
+
+
+def export_findings(findings: DataFrame, folder: str) -> None:
+    """Write each finding kind to its own CSV folder with a header line."""
+    for kind in ("spot", "futures", "options"):
+        part = findings.filter(F.col("finding") == kind)
+        part.write.mode("errorifexists").option("header", True).csv(f"{folder}/{kind}")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsentry.operators import crossmarket as cm
 from barsentry.plans.feedset import FeedSet
+from barsentry.session import new_run_id, shared_dir
 
 
 def validate_spot(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +77,15 @@ def intrinsic_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Option bars priced below 98% of intrinsic value against spot."""
     fs = FeedSet(spark, folder)
     return cm.intrinsic_violations(fs.options_raw, fs.spot_raw)
+
+
+def parity_findings_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The three parity finding lists, also exported as CSV folders with headers.
+
+    The folders are written under this run's export folder in the cluster's
+    shared folder; the returned rows are the exported ones.
+    """
+    findings = cm.parity_findings(FeedSet(spark, folder).residuals).checkpoint()
+    out = f"{shared_dir(spark)}/exports/{spark.sparkContext.applicationId}/{new_run_id()}"
+    cm.export_findings(findings, out)
+    return findings

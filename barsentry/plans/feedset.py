@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from barsentry.operators import crossmarket as cm
 from barsentry.operators import validation as val
 from barsentry.operators.series import DEFAULT_LAYOUT, REP, WEIGHT, SeriesLayout, expand_copies
+from barsentry.session import configure
 from barsentry.sources import feeds
 
 
@@ -29,7 +30,7 @@ class FeedSet:
         rules: val.RepairRules = val.DEFAULT_RULES,
         parity: cm.ParityRules = cm.DEFAULT_PARITY,
     ):
-        self.spark = spark
+        self.spark = configure(spark)
         self.folder = folder
         self.layout = layout
         self.rules = rules

@@ -18,6 +18,7 @@ def read_csv_feed(
     schema: StructType,
     keep_file_line: bool = True,
     timestamp_format: str | None = None,
+    src_parts: int = 3,
 ) -> DataFrame:
     """Read a folder of CSV files with headers into one typed table.
 
@@ -25,8 +26,9 @@ def read_csv_feed(
     a file does not matter and a value that does not parse fails the cast.
     Files whose headers disagree fail instead of being misread. With
     ``keep_file_line`` each row carries its source file (relative to the
-    feed folder's parent, as ``<feed>/.../<file>.csv``) and its 1-based line
-    number, the header being line 1.
+    feed) and its 1-based line
+    number, the header being line 1. ``src_file`` is the last ``src_parts``
+    parts of the file path, such as ``spot/<symbol>/<trade_date>.csv``.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     raw = (
@@ -62,7 +64,7 @@ def read_csv_feed(
     numbered = series.positioned(meta, ["_path"], {"_b0": F.col("_split")}, ["_mono"], pos_col="_idx")
     return numbered.select(
         *[F.col(f.name) for f in wanted],
-        F.regexp_extract("_path", r"([^/]+/[^/]+/[^/]+(/[^/]+)?\.csv)$", 0).alias("src_file"),
+        F.array_join(F.slice(F.split("_path", "/"), -src_parts, src_parts), "/").alias("src_file"),
         (F.col("_idx") + F.lit(2)).alias("line_no"),
     )
 
