@@ -105,11 +105,14 @@ def _duplicate_times(reps: DataFrame, keys: list[str]) -> DataFrame:
     return counts.filter(F.col("_tn") > 1).select(*keys, "timestamp", F.lit(True).alias("_dup"))
 
 
-def _date_rules(
-    reps: DataFrame, keys: list[str], stale_leg: str | None, rules: RepairRules,
-    layout: SeriesLayout,
+def date_rules(
+    reps: DataFrame, keys: list[str], stale_leg: str | None, rules: RepairRules = DEFAULT_RULES,
+    layout: SeriesLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
-    """Rules over each series' rows of one trade date: gaps and stale closes."""
+    """Rules over each series' rows of one trade date: adds ``_gap`` and ``_stale``.
+
+    ``reps`` are collapsed rows (see ``series.collapse_copies``).
+    """
     dkeys = keys + ["_trade_date"]
     df = reps.withColumn("_trade_date", F.to_date("timestamp"))
     before = rules.stale_rows if stale_leg is not None else 1
@@ -128,21 +131,52 @@ def _date_rules(
     return series.core_rows(df).drop(series.POS, "_trade_date")
 
 
+def with_duplicate_flags(flagged: DataFrame, reps: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``_dup``: the row's timestamp is held by more than one row of its series."""
+    return flagged.join(_duplicate_times(reps, keys), on=keys + ["timestamp"], how="left")
+
+
+@dataclass(frozen=True)
+class FeedKind:
+    """How one bar feed is validated."""
+
+    name: str
+    columns: tuple[str, ...]
+    legs: tuple[str, ...]
+    test_leg: str
+    check_open: bool
+    stale_leg: str | None
+    spread: bool
+
+
 def _repair_chain(
     reps: DataFrame,
     keys: list[str],
-    legs: Sequence[str],
-    test_leg: str,
-    extra_bits: list[tuple[Column, int]],
-    check_open: bool,
+    kind: "FeedKind",
     rules: RepairRules,
     layout: SeriesLayout,
 ) -> DataFrame:
     """Flag and repair one feed's collapsed series; adds audit helper columns."""
-    df = _date_rules(reps, keys, "near_month_" if test_leg == "near_month_" else None, rules, layout)
-    dups = _duplicate_times(reps, keys)
-    df = df.join(dups, on=keys + ["timestamp"], how="left")
+    df = date_rules(reps, keys, kind.stale_leg, rules, layout)
+    df = with_duplicate_flags(df, reps, keys)
+    return repair_chain(df, keys, kind, rules, layout)
+
 
+def repair_chain(
+    df: DataFrame,
+    keys: list[str],
+    kind: "FeedKind",
+    rules: RepairRules = DEFAULT_RULES,
+    layout: SeriesLayout = DEFAULT_LAYOUT,
+) -> DataFrame:
+    """Series rules and the two repairs over collapsed rows carrying ``_gap``,
+    ``_stale`` and ``_dup``. Keeps ``_pos``, the input prices (``_in_*``), the
+    step-one prices (``_mp_*``) and the masks before each repair."""
+    legs, test_leg, check_open = kind.legs, kind.test_leg, kind.check_open
+    extra_bits = []
+    if kind.spread:
+        spread = calendar_spread(F.col("near_month_close"), F.col("mid_month_close"), rules.spread)
+        extra_bits.append((spread, flags.WIDE_CALENDAR_SPREAD))
     ohlc = None
     for leg in legs:
         o = F.col(f"{leg}open") if check_open else None
@@ -230,6 +264,12 @@ FUTURES_COLUMNS = [
 ]
 
 
+SPOT_KIND = FeedKind("spot", tuple(SPOT_COLUMNS), SPOT_LEGS, "", True, None, False)
+FUTURES_KIND = FeedKind(
+    "futures", tuple(FUTURES_COLUMNS), FUTURES_LEGS, "near_month_", False, "near_month_", True
+)
+
+
 def validate_spot(
     bars: DataFrame,
     keys: Sequence[str] = ("symbol",),
@@ -240,9 +280,8 @@ def validate_spot(
     keys = list(keys)
     cols = [c for c in SPOT_COLUMNS if c != "anomaly_code"]
     reps = series.collapse_copies(bars.select(*cols), layout)
-    out = _repair_chain(reps, keys, SPOT_LEGS, "", [], True, rules, layout)
-    audit_cols = [c for c in SPOT_COLUMNS if c != "anomaly_code"]
-    return Validated(out, SPOT_COLUMNS, audit_cols)
+    out = _repair_chain(reps, keys, SPOT_KIND, rules, layout)
+    return Validated(out, SPOT_COLUMNS, cols)
 
 
 def validate_futures(
@@ -255,13 +294,8 @@ def validate_futures(
     keys = list(keys)
     cols = [c for c in FUTURES_COLUMNS if c != "anomaly_code"]
     reps = series.collapse_copies(bars.select(*cols), layout)
-    spread = calendar_spread(F.col("near_month_close"), F.col("mid_month_close"), rules.spread)
-    out = _repair_chain(
-        reps, keys, FUTURES_LEGS, "near_month_", [(spread, flags.WIDE_CALENDAR_SPREAD)],
-        False, rules, layout,
-    )
-    audit_cols = [c for c in FUTURES_COLUMNS if c != "anomaly_code"]
-    return Validated(out, FUTURES_COLUMNS, audit_cols)
+    out = _repair_chain(reps, keys, FUTURES_KIND, rules, layout)
+    return Validated(out, FUTURES_COLUMNS, cols)
 
 
 OPTION_COLUMNS = [
