@@ -24,6 +24,7 @@ from __future__ import annotations
 import time
 from typing import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -96,7 +97,10 @@ def _commit(spark: SparkSession, root: str, run_id: str, listing: DataFrame) ->
 
 def latest_commit(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the newest commit under ``root``; raises if there is none."""
-    commits = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True).parquet(f"{root}/_commits")
+    try:
+        commits = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True).parquet(f"{root}/_commits")
+    except AnalysisException as err:
+        raise FileNotFoundError(f"no committed warehouse run under {root}") from err
     last = commits.agg(F.max_by("run_id", "committed_us").alias("run_id")).collect()
     if not last or last[0]["run_id"] is None:
         raise FileNotFoundError(f"no committed warehouse run under {root}")

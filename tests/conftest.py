@@ -12,10 +12,8 @@ from barsentry.session import configure
 
 
 def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root.rstrip("/")
+    """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
+    return os.environ["TEST_DATA_DIR"].rstrip("/")
 
 
 @pytest.fixture(scope="session")
