@@ -107,6 +107,7 @@ def positioned(
     blocks: dict[str, Column],
     order: Sequence[str],
     pos_col: str = POS,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Dense positions from prefix sums over ordered blocks.
 
@@ -114,6 +115,10 @@ def positioned(
     agrees with ``order``, the total order of rows within a block. Only the
     small table of block counts is ordered per series; rows are numbered
     within their own block.
+
+    Keys and block values must be non-null unless ``null_safe`` is set; plain
+    equality lets the offset join reuse the partitioning of the numbering
+    window instead of shuffling the rows again.
     """
     keys = list(keys)
     bnames = list(blocks)
@@ -129,10 +134,11 @@ def positioned(
     )
     in_block = Window.partitionBy(*keys, *bnames).orderBy(*order)
     rows = rows.withColumn("_rn", F.row_number().over(in_block))
-    on = [rows[k].eqNullSafe(counts[k]) for k in keys + bnames]
-    joined = rows.join(counts, on, "inner").select(
-        *[rows[c] for c in rows.columns], counts["_boff"]
-    )
+    if null_safe:
+        on = [rows[k].eqNullSafe(counts[k]) for k in keys + bnames]
+        joined = rows.join(counts, on, "inner").select(*[rows[c] for c in rows.columns], counts["_boff"])
+    else:
+        joined = rows.join(counts, keys + bnames, "inner")
     out = joined.withColumn(pos_col, (F.col("_boff") + F.col("_rn") - F.lit(1)).cast("long"))
     return out.drop(*bnames, "_rn", "_boff")
 

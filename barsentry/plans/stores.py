@@ -152,7 +152,7 @@ def snapshot_ids(options: DataFrame) -> DataFrame:
     keys = keys.withColumn(series.REP, F.lit(0))
     ranked = series.positioned(
         keys, [], {"_b0": F.col("trade_date"), "_b1": F.col("expiry")}, ["timestamp", "symbol"],
-        pos_col="snapshot_id",
+        pos_col="snapshot_id", null_safe=True,
     )
     return ranked.drop(series.REP)
 

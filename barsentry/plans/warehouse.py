@@ -22,6 +22,7 @@ commits a list that points at the untouched partitions of earlier runs.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from typing import Iterable
 
 from pyspark.errors import AnalysisException
@@ -44,6 +45,7 @@ COMMIT_SCHEMA = StructType(
 )
 
 WRITE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+WRITERS = 6  # stores written at once
 
 
 class StorageRangeError(ValueError):
@@ -78,12 +80,38 @@ def write_store(df: DataFrame, spec: st.StoreSpec, path: str) -> None:
     w.parquet(path)
 
 
-def _partitions_of(df: DataFrame, spec: st.StoreSpec, base: str) -> DataFrame:
+LISTING = "store string, base string, partition string"
+
+
+def written_partitions(spark: SparkSession, spec: st.StoreSpec, base: str) -> list[str]:
+    """Partition folders of a written store, listed from the file system.
+
+    Listing directories is metadata work on the driver; no data is read.
+    """
     if not spec.partition_by:
-        return df.sparkSession.createDataFrame([(spec.name, base, "")], "store string, base string, partition string")
-    return df.select(_partition_dir(spec).alias("partition")).distinct().select(
-        F.lit(spec.name).alias("store"), F.lit(base).alias("base"), "partition"
-    )
+        return [""]
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(base)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+
+    def walk(path, rel: str, depth: int) -> None:
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if not status.isDirectory() or name.startswith(("_", ".")) or "=" not in name:
+                continue
+            sub = f"{rel}/{name}" if rel else name
+            if depth + 1 == len(spec.partition_by):
+                found.append(sub)
+            else:
+                walk(status.getPath(), sub, depth + 1)
+
+    walk(root, "", 0)
+    return sorted(found)
+
+
+def _listing(spark: SparkSession, rows: list[tuple[str, str, str]]) -> DataFrame:
+    return spark.createDataFrame(rows, LISTING)
 
 
 def _commit(spark: SparkSession, root: str, run_id: str, listing: DataFrame) -> None:
@@ -152,20 +180,31 @@ def _check_ranges(fs: FeedSet) -> None:
         raise StorageRangeError(f"{bad} values do not fit their storage types; nothing was written")
 
 
+def _in_parallel(tasks: list, workers: int = WRITERS) -> list:
+    """Run independent Spark actions from several driver threads at once.
+
+    Their stages then share the cluster instead of queueing one job after
+    another; errors surface when the results are gathered.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def publish(
     spark: SparkSession, root: str, frames: dict[str, DataFrame], run_id: str | None = None
 ) -> str:
     """Write every store of ``frames`` into a new run folder and commit it."""
     run_id = run_id or new_run_id()
-    listing = None
-    for name, df in frames.items():
+
+    def one(name: str, df: DataFrame) -> list[tuple[str, str, str]]:
         spec = st.SPECS[name]
         base = f"{root}/runs/{run_id}/{name}"
         write_store(df, spec, base)
-        written = spark.read.schema(spec.schema).parquet(base) if spec.partition_by else None
-        part = _partitions_of(written if written is not None else df, spec, base)
-        listing = part if listing is None else listing.unionByName(part)
-    _commit(spark, root, run_id, listing)
+        return [(name, base, p) for p in written_partitions(spark, spec, base)]
+
+    parts = _in_parallel([lambda n=n, d=d: one(n, d) for n, d in frames.items()])
+    _commit(spark, root, run_id, _listing(spark, [r for p in parts for r in p]))
     return run_id
 
 
@@ -175,11 +214,14 @@ def shared_inputs(fs: FeedSet) -> None:
     Checkpoints go to the cluster's shared checkpoint folder and cut the
     lineage, so a lost executor recomputes from them, not from the raw feeds.
     """
-    fs.spot_validated.reps = fs.spot_validated.reps.checkpoint()
-    fs.futures_validated.reps = fs.futures_validated.reps.checkpoint()
-    fs.__dict__["options_validated"] = fs.options_validated.checkpoint()
-    fs.__dict__["spot_final"] = fs.spot_final.checkpoint()
-    fs.__dict__["futures_final"] = fs.futures_final.checkpoint()
+    spot, fut, opt = _in_parallel([
+        lambda: fs.spot_validated.reps.checkpoint(),
+        lambda: fs.futures_validated.reps.checkpoint(),
+        lambda: fs.options_validated.checkpoint(),
+    ])
+    fs.spot_validated.reps, fs.futures_validated.reps = spot, fut
+    fs.__dict__["options_validated"] = opt
+    fs.__dict__["triangulation"] = fs.triangulation.checkpoint()
 
 
 def ingest(
@@ -201,7 +243,7 @@ def ingest(
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Rows per (store, dataset, trade_date) of the latest committed run."""
+    """Rows per (store, dataset, trade_date) of the latest committed run, in one job."""
     listing = latest_commit(spark, root)
     parts = []
     for name, spec in st.SPECS.items():
@@ -209,14 +251,15 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
             continue
         df = read_store(spark, root, name, listing)
         parts.append(
-            df.groupBy(F.col(spec.date_col).alias("trade_date")).agg(F.count(F.lit(1)).alias("n")).select(
-                F.lit(spec.store).alias("store"), F.lit(spec.dataset).alias("dataset"), "trade_date", "n"
+            df.select(
+                F.lit(spec.store).alias("store"), F.lit(spec.dataset).alias("dataset"),
+                F.col(spec.date_col).alias("trade_date"),
             )
         )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.groupBy("store", "dataset", "trade_date").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _digests(df: DataFrame, spec: st.StoreSpec) -> DataFrame:
@@ -251,7 +294,7 @@ def add_trade_dates(
         base = f"{root}/runs/{run_id}/{name}"
         if not spec.partition_by:
             write_store(df, spec, base)
-            part = _partitions_of(df, spec, base)
+            part = _listing(spark, [(name, base, "")])
         else:
             new = st.conform(df, spec.schema).checkpoint()
             old = read_store(spark, root, name, old_listing)

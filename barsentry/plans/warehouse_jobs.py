@@ -58,9 +58,15 @@ def published(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def ingest_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the whole ingestion into a new warehouse; rows written per store and day."""
+    """Run the whole ingestion into a new warehouse; rows written per store and day.
+
+    The new warehouse becomes this session's warehouse of the folder, so
+    later lookups read it by name.
+    """
     root = warehouse_root(spark, folder, fresh=True)
     build(spark, folder, root)
+    wh.register_views(spark, root)
+    _BUILT[(spark.sparkContext.applicationId, folder)] = root
     return wh.run_summary(spark, root)
 
 

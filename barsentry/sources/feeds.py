@@ -158,8 +158,12 @@ def lookup_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def option_expiry(src_file) -> object:
-    """``DATE`` expiry parsed from an option chain file path."""
-    base = F.regexp_extract(src_file, r"([^/]*)$", 1)
-    tail = F.regexp_extract(base, r"^[^_]*_(.*)$", 1)
-    stem = F.regexp_replace(tail, r"\.csv$", "")
-    return F.try_to_timestamp(stem, F.lit("yyyy-MM-dd")).cast("date")
+    """``DATE`` expiry parsed from an option chain file path.
+
+    The date after the first underscore of the base name, before ``.csv``.
+    Plain string functions and a cast keep this cheap on every row.
+    """
+    base = F.substring_index(src_file, "/", -1)
+    after = F.substr(base, F.instr(base, "_") + 1)
+    stem = F.when(after.endswith(".csv"), F.substr(after, F.lit(1), F.length(after) - 4)).otherwise(after)
+    return F.when(F.instr(base, "_") > 0, stem).try_cast("date")
