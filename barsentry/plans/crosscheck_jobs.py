@@ -7,7 +7,9 @@ returns a lazy DataFrame; nothing runs until the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barsentry.functions.flags import decode_mask
 from barsentry.operators import crossmarket as cm
 from barsentry.plans.feedset import FeedSet
 from barsentry.session import new_run_id, shared_dir
@@ -89,3 +91,10 @@ def parity_findings_export(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{shared_dir(spark)}/exports/{spark.sparkContext.applicationId}/{new_run_id()}"
     cm.export_findings(findings, out)
     return findings
+
+
+def flagged_spot_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated spot bars with any anomaly bit, with their labels as one text column."""
+    rows = FeedSet(spark, folder).spot_validated.rows
+    flagged = rows.filter(F.col("anomaly_code") > 0)
+    return flagged.withColumn("anomalies", F.array_join(decode_mask(F.col("anomaly_code")), ","))
