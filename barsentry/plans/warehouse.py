@@ -174,10 +174,8 @@ def register_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return out
 
 
-def _check_ranges(fs: FeedSet) -> None:
-    bad = st.storage_range_problems(fs).collect()[0]["bad"]
-    if bad:
-        raise StorageRangeError(f"{bad} values do not fit their storage types; nothing was written")
+def _range_problems(fs: FeedSet) -> int:
+    return st.storage_range_problems(fs).collect()[0]["bad"] or 0
 
 
 def _in_parallel(tasks: list, workers: int = WRITERS) -> list:
@@ -209,21 +207,29 @@ def publish(
 
 
 def shared_inputs(fs: FeedSet) -> None:
-    """Checkpoint the validated frames every store reads, so each is computed once.
+    """Checkpoint the validated series every store reads, so each is computed once.
 
     Checkpoints go to the cluster's shared checkpoint folder and cut the
     lineage, so a lost executor recomputes from them, not from the raw feeds.
     """
-    spot, fut, opt = _in_parallel([
+    spot, fut = _in_parallel([
         lambda: fs.spot_validated.reps.checkpoint(),
         lambda: fs.futures_validated.reps.checkpoint(),
-        lambda: fs.options_validated.checkpoint(),
     ])
     fs.spot_validated.reps, fs.futures_validated.reps = spot, fut
-    fs.__dict__["options_validated"] = opt
+    # Option rows are a narrow projection of durable Parquet; recomputing them is
+    # cheaper than writing a checkpoint. The small cross-check result is reused
+    # by five stores, so it is checkpointed.
     fs.__dict__["triangulation"] = fs.triangulation.checkpoint()
 
 
+def _prepare(fs: FeedSet) -> None:
+    """Check storage ranges while the validated series are computed; nothing is written on failure."""
+    checked, _ = _in_parallel([lambda: _range_problems(fs), lambda: shared_inputs(fs)])
+    if checked:
+        raise StorageRangeError(f"{checked} values do not fit their storage types; nothing was written")
+
+
 def ingest(
     spark: SparkSession,
     fs: FeedSet,
@@ -236,8 +242,7 @@ def ingest(
     Raises :class:`StorageRangeError` before writing anything when a value does
     not fit its storage type. Returns the run id.
     """
-    _check_ranges(fs)
-    shared_inputs(fs)
+    _prepare(fs)
     frames = st.store_frames(fs, manifest)
     return publish(spark, root, frames, run_id)
 
@@ -284,8 +289,7 @@ def add_trade_dates(
     are written into this run's folder; the commit lists both.
     """
     run_id = run_id or new_run_id()
-    _check_ranges(fs_all)
-    shared_inputs(fs_all)
+    _prepare(fs_all)
     old_listing = latest_commit(spark, root)
     frames = st.store_frames(fs_all, manifest)
     listing = None
