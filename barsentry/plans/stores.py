@@ -157,12 +157,23 @@ def snapshot_ids(options: DataFrame) -> DataFrame:
     return ranked.drop(series.REP)
 
 
+def feed_snapshot_ids(fs: FeedSet) -> DataFrame:
+    """The snapshot numbering of a feed set's options, built once per feed set."""
+    if "_snapshot_ids" not in fs.__dict__:
+        fs.__dict__["_snapshot_ids"] = snapshot_ids(fs.options_validated)
+    return fs.__dict__["_snapshot_ids"]
+
+
 def options_store(fs: FeedSet) -> DataFrame:
     o = fs.options_validated.withColumn("trade_date", F.to_date("timestamp"))
-    ids = snapshot_ids(fs.options_validated)
-    j = o.join(ids, [o["trade_date"].eqNullSafe(ids["trade_date"]), o["expiry"].eqNullSafe(ids["expiry"]),
-                     o["timestamp"] == ids["timestamp"], o["symbol"] == ids["symbol"]])
-    j = j.select(o["*"], ids["snapshot_id"]).withColumn("expiry_str", F.date_format("expiry", "yyyy-MM-dd"))
+    keys = ["trade_date", "expiry", "timestamp", "symbol"]
+    ids = feed_snapshot_ids(fs).select(*[F.col(k).alias(f"_k_{k}") for k in keys], "snapshot_id")
+    cond = [
+        F.col(k).eqNullSafe(F.col(f"_k_{k}")) if k in ("trade_date", "expiry") else F.col(k) == F.col(f"_k_{k}")
+        for k in keys
+    ]
+    j = o.join(ids, cond).drop(*[f"_k_{k}" for k in keys])
+    j = j.withColumn("expiry_str", F.date_format("expiry", "yyyy-MM-dd"))
     return conform(j, OPTIONS_STORE)
 
 

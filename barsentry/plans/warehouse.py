@@ -212,14 +212,17 @@ def shared_inputs(fs: FeedSet) -> None:
     Checkpoints go to the cluster's shared checkpoint folder and cut the
     lineage, so a lost executor recomputes from them, not from the raw feeds.
     """
-    spot, fut = _in_parallel([
+    spot, fut, ids = _in_parallel([
         lambda: fs.spot_validated.reps.checkpoint(),
         lambda: fs.futures_validated.reps.checkpoint(),
+        lambda: st.feed_snapshot_ids(fs).checkpoint(),
     ])
     fs.spot_validated.reps, fs.futures_validated.reps = spot, fut
+    fs.__dict__["_snapshot_ids"] = ids
     # Option rows are a narrow projection of durable Parquet; recomputing them is
-    # cheaper than writing a checkpoint. The small cross-check result is reused
-    # by five stores, so it is checkpointed.
+    # cheaper than writing a checkpoint. The snapshot numbering (one row per
+    # snapshot) and the small cross-check result feed several stores each, so
+    # they are checkpointed.
     fs.__dict__["triangulation"] = fs.triangulation.checkpoint()
 
 
