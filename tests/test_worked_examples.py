@@ -100,6 +100,31 @@ def test_dense_series_is_chunk_independent(spark):
     assert whole.exceptAll(chunked).count() == 0 and chunked.exceptAll(whole).count() == 0
 
 
+def test_top_volatile_bars_over_a_file_spanning_days(spark):
+    # One file holding three sessions, with a repeated minute and a bar whose
+    # close is missing; the chunked returns must equal one window per file.
+    rows = []
+    for d in range(3):
+        day = DAY + dt.timedelta(days=d)
+        for i in range(40):
+            c = 100.0 + ((i * 7 + d * 3) % 11) - 5.0 * (i % 4 == 0)
+            rows.append((minute(i, day), c, c + 1.0, c - 1.0, c))
+    rows.append((minute(5, DAY), 90.0, 91.0, 89.0, 90.0))
+    rows.append((minute(12, DAY), 101.0, 102.0, 100.0, None))
+    bars = analytics.ohlc_resample(spot(spark, rows))
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("src_file").orderBy("bar_ts")
+    r = bars.withColumn("ret", F.col("close") / F.lag("close").over(w) - F.lit(1.0)).filter(F.col("ret").isNotNull())
+    rank_w = Window.partitionBy("src_file").orderBy(F.abs("ret").desc(), F.col("bar_ts"))
+    want = r.withColumn("rank", F.row_number().over(rank_w)).filter(F.col("rank") <= 5)
+    want = want.select("src_file", F.col("rank").cast("int").alias("rank"), "bar_ts", "ret")
+    for layout in (SeriesLayout(), TINY):
+        got = analytics.top_volatile_bars(bars, 5, layout).select("src_file", "rank", "bar_ts", "ret")
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+        assert got.count() == 5
+
+
 def test_csv_columns_bind_by_header(spark, scratch_dir):
     from pyspark.sql.types import DoubleType, StructField, StructType
 
