@@ -212,17 +212,20 @@ def shared_inputs(fs: FeedSet) -> None:
     Checkpoints go to the cluster's shared checkpoint folder and cut the
     lineage, so a lost executor recomputes from them, not from the raw feeds.
     """
-    spot, fut, ids = _in_parallel([
+    spot, fut, ids, delta_o = _in_parallel([
         lambda: fs.spot_validated.reps.checkpoint(),
         lambda: fs.futures_validated.reps.checkpoint(),
         lambda: st.feed_snapshot_ids(fs).checkpoint(),
+        lambda: fs.delta_o.checkpoint(),
     ])
     fs.spot_validated.reps, fs.futures_validated.reps = spot, fut
     fs.__dict__["_snapshot_ids"] = ids
+    fs.__dict__["delta_o"] = delta_o
     # Option rows are a narrow projection of durable Parquet; recomputing them is
-    # cheaper than writing a checkpoint. The snapshot numbering (one row per
-    # snapshot) and the small cross-check result feed several stores each, so
-    # they are checkpointed.
+    # cheaper than writing a checkpoint. The snapshot numbering and the synthetic
+    # deltas (one row per snapshot each) depend on options only, so they are
+    # computed while spot and futures are validated. The small cross-check
+    # result feeds several stores, so it is checkpointed too.
     fs.__dict__["triangulation"] = fs.triangulation.checkpoint()
 
 
