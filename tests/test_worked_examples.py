@@ -125,6 +125,13 @@ def test_top_volatile_bars_over_a_file_spanning_days(spark):
         assert got.count() == 5
 
 
+def test_signed_percent_text(spark):
+    ratios = [0.012345, -0.005, 0.0, float("inf"), float("-inf"), float("nan"), None]
+    df = spark.createDataFrame([(r,) for r in ratios], "r double")
+    got = [row["t"] for row in df.select(analytics.signed_percent(F.col("r")).alias("t")).collect()]
+    assert got == ["+1.2345%", "-0.5000%", "+0.0000%", "+inf%", "-inf%", "+nan%", None]
+
+
 def test_csv_columns_bind_by_header(spark, scratch_dir):
     from pyspark.sql.types import DoubleType, StructField, StructType
 
