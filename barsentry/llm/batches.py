@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +58,27 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def whole_keys(batches: Iterable[pa.RecordBatch], keys: tuple[str, ...], rows: int) -> Iterator[pa.Table]:
+    """Sorted batches as tables of about ``rows`` rows that never part the rows of one key."""
+    held: list[pa.RecordBatch] = []
+    count = 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= rows:
+            table = pa.Table.from_batches(held)
+            same = np.ones(count, bool)
+            for k in keys:
+                values = table[k].to_numpy()
+                same &= values == values[-1]
+            cut = 0 if same.all() else int(np.flatnonzero(~same)[-1]) + 1
+            if cut:
+                yield table.slice(0, cut)
+                held, count = table.slice(cut).combine_chunks().to_batches(), count - cut
+    if count:
+        yield pa.Table.from_batches(held)
+
+
 def durable(df: DataFrame) -> DataFrame:
     """Compute a frame once into the cluster's shared checkpoint folder.
 

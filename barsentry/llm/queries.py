@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsentry.llm import bpe, exact_dedup, packing, simhash
+from barsentry.llm import (
+    bpe, exact_dedup, line_templates, packing, page_text, personal_data, quality, simhash, token_counts, vectors,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +31,33 @@ def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return bpe.encoding_digests(_table(spark, folder, "documents"))
+
+
+def scored_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    return quality.classify(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data."""
+    return personal_data.detect(_table(spark, folder, "documents"))
+
+
+def masked_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's token count before and after personal data is masked."""
+    return token_counts.count_edited(personal_data.with_mask_edits(_table(spark, folder, "documents")))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return page_text.extract(_table(spark, folder, "pages"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For each embedding, how many others nearly equal it and which group they form."""
+    return vectors.near_duplicates(_table(spark, folder, "embeddings"))
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that recur across documents."""
+    return line_templates.drop_recurring_lines(_table(spark, folder, "documents"))

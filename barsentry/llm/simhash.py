@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsentry.llm.batches import durable, id_and_text, rows_to_batches, utf8
+from barsentry.llm.batches import durable, id_and_text, rows_to_batches, utf8, whole_keys
 from barsentry.llm.components import LocalComponents, connected_components
 
 SHINGLE_WORDS = 3
@@ -102,7 +102,8 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     schema = pa.schema([("node", pa.int64()), ("other", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for choice, key, bits in whole_keys(batches, ("choice", "key"), ("choice", "key", "bits"), RUN_ROWS):
+        for table in whole_keys(batches, ("choice", "key"), RUN_ROWS):
+            choice, key, bits = (table[c].to_numpy() for c in ("choice", "key", "bits"))
             node, other = _close_links(choice, key, bits.view(np.uint64), max_bits)
             yield from rows_to_batches(zip(node.view(np.int64).tolist(), other.view(np.int64).tolist(), strict=True), schema, size=50_000)
 
@@ -110,29 +111,6 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     return dealt.mapInArrow(run, "node long, other long")
 
 
-def whole_keys(batches, keys, columns, rows: int) -> Iterator[list[np.ndarray]]:
-    """Columns of sorted batches as arrays of about ``rows`` rows that never part rows of one key."""
-    held: list[pa.RecordBatch] = []
-    count = 0
-    for batch in batches:
-        held.append(batch)
-        count += len(batch)
-        if count >= rows:
-            table = pa.Table.from_batches(held)
-            same = np.ones(count, bool)
-            for k in keys:
-                values = table[k].to_numpy()
-                same &= values == values[-1]
-            cut = int(np.flatnonzero(~same)[-1]) + 1 if not same.all() else 0
-            if cut:
-                yield [table[c].slice(0, cut).to_numpy() for c in columns]
-            held = table.slice(cut).combine_chunks().to_batches()
-            count -= cut
-    if count:
-        table = pa.Table.from_batches(held)
-        yield [table[c].to_numpy() for c in columns]
-
-
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
