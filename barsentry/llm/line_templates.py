@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,28 +83,42 @@ class Leaf:
         return number
 
 
-def line_templates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """``leaf, template, digest, ids``: the documents of each masked line, and the template it belongs to."""
+def recurring_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+    min_documents: int = MIN_DOCUMENTS, similarity: float = SIMILARITY,
+) -> DataFrame:
+    """``template, digest, ids``: the documents of each masked line of a recurring template."""
     gathered_schema = pa.schema([("leaf", pa.binary()), ("digest", pa.binary()), ("masked", pa.binary()), ("ids", pa.list_(pa.int64()))])
-    schema = pa.schema([("leaf", pa.binary()), ("template", pa.int32()), ("digest", pa.binary()), ("ids", pa.list_(pa.int64()))])
+    schema = pa.schema([("template", pa.int64()), ("digest", pa.binary()), ("ids", pa.list_(pa.int64()))])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return rows_to_batches(_gather(batches), gathered_schema)
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
-            at, tree = None, Leaf(similarity)
+            leaf_at, tree, waiting = None, Leaf(similarity), {}
+            first = TaskContext.get().partitionId() << 40  # a number for every template of every task
             for batch in batches:
                 for leaf, digest, masked, ids in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                    if leaf != at:
-                        at, tree = leaf, Leaf(similarity)
-                    yield leaf, tree.add(digest, masked), digest, ids
+                    if leaf != leaf_at:
+                        first += len(tree.templates)
+                        leaf_at, tree, waiting = leaf, Leaf(similarity), {}
+                    number = tree.add(digest, masked)
+                    # a template's lines wait until enough documents have it
+                    held = waiting.setdefault(number, [])
+                    if held is not None:
+                        held.append((digest, ids))
+                        if sum(len(i) for _, i in held) < min_documents:
+                            continue
+                        waiting[number] = None
+                    for line in held or [(digest, ids)]:
+                        yield first + number, *line
 
         return rows_to_batches(rows(), schema)
 
     lines = id_and_text(docs, id_col, text_col).mapInArrow(gather, "leaf binary, digest binary, masked binary, ids array<long>")
     sorted_lines = lines.repartition("leaf").sortWithinPartitions("leaf", "digest")
-    return sorted_lines.mapInArrow(group, "leaf binary, template int, digest binary, ids array<long>")
+    return sorted_lines.mapInArrow(group, "template long, digest binary, ids array<long>")
 
 
 def drop_recurring_lines(
@@ -118,11 +133,9 @@ def drop_recurring_lines(
     count as empty. Rows with a null id count as documents but keep all lines;
     rows that share an id are one document.
     """
-    found = durable(line_templates(docs, id_col, text_col, similarity))
-    sizes = found.groupBy("leaf", "template").agg(
-        F.sum(F.size("ids")).alias("n"), F.min(F.array_min("ids")).alias("first")
-    ).filter(F.col("n") >= min_documents)
-    drops = found.join(sizes, ["leaf", "template"]).select("first", "digest", F.explode("ids").alias("of"))
+    found = durable(recurring_lines(docs, id_col, text_col, min_documents, similarity))
+    firsts = found.groupBy("template").agg(F.min(F.array_min("ids")).alias("first"))
+    drops = found.join(firsts, "template").select("first", "digest", F.explode("ids").alias("of"))
     by_doc = drops.filter("of != first").groupBy("of").agg(F.collect_set("digest").alias("drops"))
     texts = id_and_text(docs, id_col, text_col)
     given = bounded_batches(texts.join(by_doc, texts["id"] == by_doc["of"], "left").select("id", "text", "drops"))
