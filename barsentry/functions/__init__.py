@@ -5,14 +5,11 @@ from barsentry.functions.arith import (
     is_true,
     nan_to_null,
     seconds_between,
-    simple_return,
-    zero_null_div,
 )
 from barsentry.functions.flags import (
     ALL_BITS,
     REPORTED_BITS,
     bit_if,
-    count_bit,
     decode_mask,
     has_bit,
     mask_of,
@@ -22,7 +19,6 @@ __all__ = [
     "ALL_BITS",
     "REPORTED_BITS",
     "bit_if",
-    "count_bit",
     "decode_mask",
     "has_bit",
     "ieee_div",
@@ -30,6 +26,4 @@ __all__ = [
     "mask_of",
     "nan_to_null",
     "seconds_between",
-    "simple_return",
-    "zero_null_div",
 ]

@@ -28,16 +28,6 @@ def ieee_div(num: Column, den: Column) -> Column:
     )
 
 
-def zero_null_div(num: Column, den: Column) -> Column:
-    """``num / den`` with null where ``den`` is zero or null."""
-    return F.try_divide(num.cast("double"), den.cast("double"))
-
-
-def simple_return(price: Column, previous: Column) -> Column:
-    """``price / previous - 1`` with IEEE division semantics."""
-    return ieee_div(price, previous) - F.lit(1.0)
-
-
 def is_true(condition: Column) -> Column:
     """Treat a null predicate as false."""
     return F.coalesce(condition, F.lit(False))

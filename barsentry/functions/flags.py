@@ -53,8 +53,6 @@ REPORTED_BITS = [
     if bit not in (INVALID_CONTRACT, PARITY_OPTIONS, DELTA_FUTURES, DELTA_OPTIONS)
 ]
 
-LABEL_OF = dict(ALL_BITS)
-
 
 def bit_if(condition: Column, bit: int) -> Column:
     """``bit`` where ``condition`` is true, else 0; a null condition is false."""
@@ -91,8 +89,3 @@ def decode_mask(mask: Column, include_opt_in: bool = False) -> Column:
     m = F.coalesce(mask, F.lit(0))
     chosen = F.filter(table, lambda e: m.bitwiseAND(e["bit"]) != 0)
     return F.transform(chosen, lambda e: e["label"])
-
-
-def count_bit(mask: Column, bit: int) -> Column:
-    """Aggregate: rows whose mask has ``bit``."""
-    return F.count_if(has_bit(mask, bit))

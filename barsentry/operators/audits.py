@@ -7,12 +7,10 @@ so a hot symbol or file only costs one partial row per task.
 
 from __future__ import annotations
 
-from typing import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsentry.functions.arith import is_true, seconds_between
+from barsentry.functions.arith import is_true
 from barsentry.operators import series
 from barsentry.operators.validation import calendar_spread, ohlc_violation
 
@@ -175,6 +173,7 @@ def stale_in_time_order(
     with a boolean ``_stale``.
     """
     cols = ["symbol", "timestamp", "near_month_close", "near_month_volume", "src_file", "line_no"]
+    layout = series.looking_back(layout, stale_rows)
     reps = series.collapse_copies(futures.select(*cols), layout)
     reps = reps.withColumn("_date", F.to_date("timestamp"))
     keys = ["symbol", "_date"]
@@ -203,16 +202,3 @@ def futures_quality_violation() -> Column:
 
 def wide_spread() -> Column:
     return calendar_spread(F.col("near_month_close"), F.col("mid_month_close"))
-
-
-def gap_seconds(later: Column, earlier: Column) -> Column:
-    return seconds_between(later, earlier)
-
-
-def keyed_counts(df: DataFrame, keys: Sequence[str], checks: dict[str, Column]) -> DataFrame:
-    """Long table of (keys..., check_name, n) from named boolean columns."""
-    agg = df.groupBy(*keys).agg(*[F.count_if(c).alias(n) for n, c in checks.items()])
-    entries = F.array(
-        *[F.struct(F.lit(n).alias("check_name"), F.col(n).cast("long").alias("n")) for n in checks]
-    )
-    return agg.select(*keys, F.inline(entries))

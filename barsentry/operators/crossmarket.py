@@ -299,3 +299,18 @@ def export_findings(findings: DataFrame, folder: str) -> None:
     for kind in ("spot", "futures", "options"):
         part = findings.filter(F.col("finding") == kind)
         part.write.mode("errorifexists").option("header", True).csv(f"{folder}/{kind}")
+
+
+def with_bit(rows: DataFrame, condition: Column, bit: int) -> DataFrame:
+    """Set a bit of the anomaly code where a condition holds."""
+    code = F.col("anomaly_code")
+    return rows.withColumn("anomaly_code", F.when(condition, code.bitwiseOR(F.lit(bit))).otherwise(code).cast("int"))
+
+
+def flag_strikes(options: DataFrame, found: DataFrame, also: Column, bit: int) -> DataFrame:
+    """Set a bit on option rows whose symbol, time, expiry and strike occur in ``found``."""
+    keys = ["symbol", "timestamp", "expiry", "strike"]
+    hits = found.select(*(F.col(k).alias(f"_k_{k}") for k in keys)).distinct()
+    same = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) if k == "expiry" else F.col(k) == F.col(f"_k_{k}") for k in keys]
+    marked = with_bit(options.join(hits, same, "left"), F.col("_k_symbol").isNotNull() & also, bit)
+    return marked.select(*options.columns)

@@ -24,7 +24,7 @@ keeps the work spread out:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -56,6 +56,11 @@ class SeriesLayout:
 DEFAULT_LAYOUT = SeriesLayout()
 
 
+def looking_back(layout: SeriesLayout, rows: int) -> SeriesLayout:
+    """The layout for window rules that look back ``rows`` rows: that many copies stay rows of their own."""
+    return replace(layout, singles=max(layout.singles, rows))
+
+
 def collapse_copies(df: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Collapse exact copies into rows with a copy index ``_rep`` and weight ``_w``.
 

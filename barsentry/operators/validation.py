@@ -279,6 +279,7 @@ def validate_spot(
     """Flag and repair spot bars; one output row per input row."""
     keys = list(keys)
     cols = [c for c in SPOT_COLUMNS if c != "anomaly_code"]
+    layout = series.looking_back(layout, rules.stale_rows)
     reps = series.collapse_copies(bars.select(*cols), layout)
     out = _repair_chain(reps, keys, SPOT_KIND, rules, layout)
     return Validated(out, SPOT_COLUMNS, cols)
@@ -293,6 +294,7 @@ def validate_futures(
     """Flag and repair wide futures bars on the near leg; both legs are replaced."""
     keys = list(keys)
     cols = [c for c in FUTURES_COLUMNS if c != "anomaly_code"]
+    layout = series.looking_back(layout, rules.stale_rows)
     reps = series.collapse_copies(bars.select(*cols), layout)
     out = _repair_chain(reps, keys, FUTURES_KIND, rules, layout)
     return Validated(out, FUTURES_COLUMNS, cols)

@@ -66,7 +66,7 @@ def repair_impact_returns(spark: SparkSession, folder: str) -> DataFrame:
 def daily_flow_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Daily flows beside each symbol's close-to-close return on repaired closes."""
     fs = FeedSet(spark, folder)
-    return an.daily_flow_returns(fs.flows, an.day_closes(fs.spot_validated.rows))
+    return an.daily_flow_returns(fs.flows, an.day_closes(fs.spot_validated.reps))
 
 
 def approx_feed_coverage(spark: SparkSession, folder: str) -> DataFrame:

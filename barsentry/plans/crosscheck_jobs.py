@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsentry.functions import flags
 from barsentry.functions.flags import decode_mask
 from barsentry.operators import crossmarket as cm
-from barsentry.plans.feedset import FeedSet
+from barsentry.plans.feedset import FeedSet, OptionRules
+from barsentry.plans.stores import options_store
 from barsentry.session import new_run_id, shared_dir
 
 
@@ -98,3 +100,23 @@ def flagged_spot_bars(spark: SparkSession, folder: str) -> DataFrame:
     rows = FeedSet(spark, folder).spot_validated.rows
     flagged = rows.filter(F.col("anomaly_code") > 0)
     return flagged.withColumn("anomalies", F.array_join(decode_mask(F.col("anomaly_code")), ","))
+
+
+def _flagged_options(spark: SparkSession, folder: str, bit: int, **rules: bool) -> DataFrame:
+    fs = FeedSet(spark, folder, option_rules=OptionRules(**rules))
+    return options_store(fs).filter(F.col("anomaly_code").bitwiseAND(F.lit(bit)) != 0)
+
+
+def invalid_contract_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored option rows that name no valid contract, with that rule switched on."""
+    return _flagged_options(spark, folder, flags.INVALID_CONTRACT, invalid_contracts=True)
+
+
+def incomplete_chain_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored option rows of strikes without exactly one call and put row, with that rule switched on."""
+    return _flagged_options(spark, folder, flags.INVALID_CONTRACT, incomplete_chains=True)
+
+
+def parity_options_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored option rows whose prices break parity while spot and futures agree, with that rule switched on."""
+    return _flagged_options(spark, folder, flags.PARITY_OPTIONS, parity_outliers=True)

@@ -7,18 +7,30 @@ instead of computing them twice. Nothing is collected.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsentry.functions import flags
 from barsentry.operators import crossmarket as cm
 from barsentry.operators import validation as val
+from barsentry.operators.audits import chain_completeness
 from barsentry.operators.series import DEFAULT_LAYOUT, REP, WEIGHT, SeriesLayout, expand_copies
 from barsentry.session import configure
 from barsentry.sources import feeds
 
 
+@dataclass(frozen=True)
+class OptionRules:
+    """Findings on option rows that are stored only when asked for."""
+
+    invalid_contracts: bool = False
+    incomplete_chains: bool = False
+    parity_outliers: bool = False
+
+
 class FeedSet:
     """Raw feeds of a folder plus their validated and cross-checked forms."""
 
@@ -29,12 +41,14 @@ class FeedSet:
         layout: SeriesLayout = DEFAULT_LAYOUT,
         rules: val.RepairRules = val.DEFAULT_RULES,
         parity: cm.ParityRules = cm.DEFAULT_PARITY,
+        option_rules: OptionRules = OptionRules(),
     ):
         self.spark = configure(spark)
         self.folder = folder
         self.layout = layout
         self.rules = rules
         self.parity = parity
+        self.option_rules = option_rules
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame], **kwargs) -> "FeedSet":
@@ -134,11 +148,20 @@ class FeedSet:
         """Validated wide futures rows with the cross-market bit ORed in."""
         return cm.apply_futures_flags(self.futures_validated.rows, self.triangulation)
 
+    @cached_property
+    def options_final(self) -> DataFrame:
+        """Validated option rows with the bits of the rules that are switched on."""
+        rows, on = self.options_validated, self.option_rules
+        if on.invalid_contracts:
+            rows = cm.with_bit(rows, val.invalid_contract(F.col("strike"), F.col("side")), flags.INVALID_CONTRACT)
+        if on.incomplete_chains:
+            rows = cm.flag_strikes(rows, chain_completeness(self.options_validated), F.lit(True), flags.INVALID_CONTRACT)
+        if on.parity_outliers:
+            traded = F.col("side").isin("CE", "PE")
+            rows = cm.flag_strikes(rows, cm.parity_options_outliers(self.residuals), traded, flags.PARITY_OPTIONS)
+        return rows
+
     # raw-price analyses -----------------------------------------------------
     @cached_property
     def basis_pairs(self) -> DataFrame:
         return cm.basis_pairs(self.spot_raw, self.futures_raw)
-
-
-def with_trade_date(df: DataFrame, ts: str = "timestamp") -> DataFrame:
-    return df.withColumn("trade_date", F.to_date(ts))

@@ -101,15 +101,6 @@ SPECS: dict[str, StoreSpec] = {
     ]
 }
 
-# Lookup views over the main stores, by the names users query.
-VIEWS = {
-    "v_spot": "spot_store",
-    "v_futures": "futures_store",
-    "v_options": "options_store",
-    "v_vix": "vix_store",
-    "v_fii_dii": "flow_store",
-}
-
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the store's columns in order, narrowed to the store's types."""
@@ -165,7 +156,7 @@ def feed_snapshot_ids(fs: FeedSet) -> DataFrame:
 
 
 def options_store(fs: FeedSet) -> DataFrame:
-    o = fs.options_validated.withColumn("trade_date", F.to_date("timestamp"))
+    o = fs.options_final.withColumn("trade_date", F.to_date("timestamp"))
     keys = ["trade_date", "expiry", "timestamp", "symbol"]
     ids = feed_snapshot_ids(fs).select(*[F.col(k).alias(f"_k_{k}") for k in keys], "snapshot_id")
     cond = [
@@ -255,10 +246,10 @@ def storage_range_problems(fs: FeedSet) -> DataFrame:
 
     s = fs.spot_raw.agg(out_of_range("volume").alias("n"))
     f = fs.futures_raw.agg((out_of_range("near_month_volume") + out_of_range("mid_month_volume")).alias("n"))
-    o = fs.options_raw.agg(
-        (out_of_range("volume") + out_of_range("oi") + out_of_range("strike")
-         + F.count_if(~F.coalesce(F.col("side").isin("CE", "PE"), F.lit(False)))).alias("n")
-    )
+    counts = out_of_range("volume") + out_of_range("oi")
+    if not fs.option_rules.invalid_contracts:  # else such rows are stored with their finding
+        counts += out_of_range("strike") + F.count_if(~F.coalesce(F.col("side").isin("CE", "PE"), F.lit(False)))
+    o = fs.options_raw.agg(counts.alias("n"))
     return s.unionByName(f).unionByName(o).agg(F.sum("n").alias("bad"))
 
 

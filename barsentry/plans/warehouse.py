@@ -23,7 +23,6 @@ from __future__ import annotations
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from typing import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -162,15 +161,13 @@ def read_store(spark: SparkSession, root: str, name: str, listing: DataFrame | N
 
 
 def register_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Register the lookup views (v_spot, ...) and every store by name."""
+    """Register every store as a temp view of its name."""
     listing = latest_commit(spark, root)
     out = {}
     for name in st.SPECS:
         df = read_store(spark, root, name, listing)
         df.createOrReplaceTempView(name)
         out[name] = df
-    for view, name in st.VIEWS.items():
-        out[name].createOrReplaceTempView(view)
     return out
 
 
@@ -326,7 +323,3 @@ def add_trade_dates(
         listing = part if listing is None else listing.unionByName(part)
     _commit(spark, root, run_id, listing)
     return run_id
-
-
-def store_names() -> Iterable[str]:
-    return st.SPECS.keys()

@@ -19,10 +19,11 @@ from barsentry.plans.feedset import FeedSet
 from barsentry.session import new_run_id, shared_dir
 from barsentry.sources.feeds import table_path
 from barsentry.sources.files import file_manifest as manifest_of
+from barsentry.sources.files import files_state
 
 INGESTED_TABLES = ("spot_bars", "futures_bars", "option_quotes", "vix_ticks", "flow_daily")
 
-_BUILT: dict[tuple[str, str], str] = {}
+_BUILT: dict[tuple[str, str, str], str] = {}
 
 
 def warehouse_root(spark: SparkSession, folder: str, fresh: bool = False) -> str:
@@ -37,14 +38,20 @@ def ingested_files(spark: SparkSession, folder: str) -> DataFrame:
     return manifest_of(spark, [table_path(folder, t) for t in INGESTED_TABLES])
 
 
+def _key(spark: SparkSession, folder: str) -> tuple[str, str, str]:
+    """What a built warehouse depends on: the session, the folder and the state of its feeds."""
+    state = files_state(spark, [table_path(folder, t) for t in INGESTED_TABLES])
+    return spark.sparkContext.applicationId, folder, state
+
+
 def build(spark: SparkSession, folder: str, root: str) -> str:
     fs = FeedSet(spark, folder)
     return wh.ingest(spark, fs, root, manifest=ingested_files(spark, folder))
 
 
 def ensure_warehouse(spark: SparkSession, folder: str) -> str:
-    """Root of a committed warehouse for ``folder``, built once per session."""
-    key = (spark.sparkContext.applicationId, folder)
+    """Root of a committed warehouse for ``folder``, built once while its feeds stay the same."""
+    key = _key(spark, folder)
     if key not in _BUILT:
         root = warehouse_root(spark, folder)
         build(spark, folder, root)
@@ -66,7 +73,7 @@ def ingest_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     root = warehouse_root(spark, folder, fresh=True)
     build(spark, folder, root)
     wh.register_views(spark, root)
-    _BUILT[(spark.sparkContext.applicationId, folder)] = root
+    _BUILT[_key(spark, folder)] = root
     return wh.run_summary(spark, root)
 
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from typing import Sequence
+import hashlib
+import re
+from typing import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,27 +26,40 @@ def read_csv_feed(
 ) -> DataFrame:
     """Read a folder of CSV files with headers into one typed table.
 
-    Values are read as strings and cast by header name, so the column order of
-    a file does not matter and a value that does not parse fails the cast.
-    Files whose headers disagree fail instead of being misread. With
-    ``keep_file_line`` each row carries its source file (relative to the
-    feed) and its 1-based line
-    number, the header being line 1. ``src_file`` is the last ``src_parts``
-    parts of the file path, such as ``spot/<symbol>/<trade_date>.csv``.
+    Each file's own header says which column is which, so files may order their
+    columns differently. Values are cast by name, and a value that does not
+    parse fails the cast. A record is one line, and column names hold no commas.
+    With ``keep_file_line`` each row carries its source file (relative to the
+    feed) and its 1-based line number, the header being line 1. ``src_file`` is
+    the last ``src_parts`` parts of the file path, such as ``spot/<symbol>/<trade_date>.csv``.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .option("inferSchema", False)
-        .option("mode", "FAILFAST")
-        .option("recursiveFileLookup", True)
-        .csv(paths)
-    )
     wanted = [f for f in schema.fields if f.name not in ("src_file", "line_no")]
+    lines = spark.read.option("recursiveFileLookup", True).text(paths).select(
+        "value", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_mono"),
+    ).withColumn(series.REP, F.lit(0))
+    numbered = series.positioned(lines, ["_path"], {"_b0": F.col("_split")}, ["_mono"], pos_col="_idx")
+    # Fields of a line by place. Lines of narrower files get as many empty fields as
+    # their header lacks, so a line that does not fit its own header still fails.
+    most = lines.filter("_split = 0").groupBy("_path").agg(F.min_by("value", "_mono").alias("_head"))
+    most = most.withColumn("_commas", F.length(F.regexp_replace("_head", "[^,]", "")))
+    width = most.agg(F.max("_commas")).first()[0] or 0
+    places = ", ".join(f"c{i} string" for i in range(width + 1))
+    padding = F.repeat(F.lit(","), F.lit(width) - F.col("_commas"))
+
+    def fields(line: str) -> Column:
+        parsed = F.from_csv(F.concat(line, padding), places, {"mode": "FAILFAST"})
+        return F.array(*(parsed[f"c{i}"] for i in range(width + 1)))
+
+    heads = most.select("_path", "_commas", F.transform(fields("_head"), F.trim).alias("_names"))
+    raw = numbered.filter("_idx > 0 and value != ''").join(heads, "_path").withColumn("_fields", fields("value"))
+    place = lambda name: F.array_position("_names", F.lit(name))
+    missing = F.raise_error(F.concat(F.lit("no such column in "), F.col("_path")))
+    named = lambda name: F.when(place(name) > 0, F.element_at("_fields", place(name).cast("int"))).otherwise(missing)
     cols = []
     for f in wanted:
-        c = F.col(f"`{f.name}`")
+        c = named(f.name)
         if f.dataType.typeName() == "timestamp" and timestamp_format:
             c = F.to_timestamp(c, timestamp_format)
         elif f.dataType.typeName() in ("long", "integer"):
@@ -55,27 +72,46 @@ def read_csv_feed(
         cols.append(c.alias(f.name))
     if not keep_file_line:
         return raw.select(*cols)
-    meta = raw.select(
+    return raw.select(
         *cols,
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_mono"),
-    ).withColumn(series.REP, F.lit(0))
-    numbered = series.positioned(meta, ["_path"], {"_b0": F.col("_split")}, ["_mono"], pos_col="_idx")
-    return numbered.select(
-        *[F.col(f.name) for f in wanted],
         F.array_join(F.slice(F.split("_path", "/"), -src_parts, src_parts), "/").alias("src_file"),
-        (F.col("_idx") + F.lit(2)).alias("line_no"),
+        (F.col("_idx") + F.lit(1)).alias("line_no"),
     )
 
 
-def file_manifest(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Base name and SHA-256 of every file under ``paths``.
+WHOLE_FILE_BYTES = 256 << 20
+PIECE_BYTES = 8 << 20
 
-    Each file is read whole by one task, so files must stay under 2 GB.
+
+def file_manifest(spark: SparkSession, paths: str | Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """Base name and SHA-256 of every file under ``paths``, whatever its size.
+
+    Files above ``whole_file_bytes`` are read piece by piece within a task, so
+    no task ever holds a large file.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    return files.select(
-        F.regexp_extract("path", r"([^/]+)$", 1).alias("file"), F.sha2("content", 256).alias("sha256")
-    )
+    name = F.regexp_extract("path", r"([^/]+)$", 1).alias("file")
+    small = files.filter(F.col("length") <= whole_file_bytes).select(name, F.sha2("content", 256).alias("sha256"))
+    large = files.filter(F.col("length") > whole_file_bytes).select("path")
+    return small.unionByName(large.mapInArrow(_piecewise_digests, "path string, sha256 string").select(name, "sha256"))
+
+
+def _piecewise_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        digests = []
+        for path in batch["path"].to_pylist():
+            store, inner = fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
+            digest = hashlib.sha256()
+            with store.open_input_stream(inner) as stream:
+                while piece := stream.read(PIECE_BYTES):
+                    digest.update(piece)
+            digests.append(digest.hexdigest())
+        yield pa.RecordBatch.from_arrays([batch["path"], pa.array(digests, pa.string())], names=["path", "sha256"])
+
+
+def files_state(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A short text that changes when files under ``paths`` are added, removed or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return "-".join(str(v) for v in files.agg(F.count(F.lit(1)), F.sum(one)).first())

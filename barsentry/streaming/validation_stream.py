@@ -8,7 +8,7 @@ small state carried between batches:
   same-date flags. The repair chain looks at most three rows back and one
   ahead, so with this context the new rows get their final values and the
   previous last row, which waited for its successor, is revised;
-- ``datetail``: the last five rows of each (symbol, trade date), for the gap
+- ``datetail``: the last rows of each (symbol, trade date), for the gap
   and stale-close rules, which look back along one date;
 - ``seen``: counts of rows per (symbol, timestamp), so a repeated time flags
   the earlier row as well (it is re-emitted with bit 2).
@@ -38,7 +38,6 @@ from barsentry.sources.feeds import FEED_SCHEMAS
 from barsentry.streaming.ledger import Ledger
 
 SYMBOL_CONTEXT = 4
-DATE_CONTEXT = 5
 ROW_KEY = ["src_file", "line_no", series.REP]
 
 
@@ -54,7 +53,8 @@ class ValidationStream:
         self.spark = spark
         self.kind = kind
         self.rules = rules
-        self.layout = layout
+        self.layout = series.looking_back(layout, rules.stale_rows)
+        self.date_context = max(1, rules.stale_rows)
         self.ledger = Ledger(spark, root)
         raw = FEED_SCHEMAS[feed_table]
         self.raw_cols = [c for c in kind.columns if c != "anomaly_code"]
@@ -146,8 +146,9 @@ class ValidationStream:
         emit = emit.select(*[f.name for f in self.out_schema.fields])
 
         older = self.ledger.latest("out", self.out_schema, ROW_KEY + ["trade_date"])
-        older = older.filter(F.col("trade_date").isin(dates)) if dates else older.limit(0)
-        older = older.drop("batch").persist()
+        # The row that waited for its successor may be of an earlier date than the new lines.
+        written = sorted({*dates, *(r["trade_date"] for r in emit.select("trade_date").distinct().collect())})
+        older = self._dated_latest(older, written).drop("batch").persist()
         revised = (
             older.join(revise, keys + ["timestamp"], "left_semi")
             .join(emit.select(*ROW_KEY), ROW_KEY, "left_anti")
@@ -179,7 +180,7 @@ class ValidationStream:
         return df.filter(F.col("trade_date").isin(dates)) if dates else df.limit(0)
 
     def _newest_per_day(self, rows: DataFrame) -> DataFrame:
-        """The last ``DATE_CONTEXT`` rows of each (symbol, date) in arrival order.
+        """The last rows that the same-date rules look back to, per (symbol, date) in arrival order.
 
         The row-number limit is applied per task before the shuffle, so each
         task sends at most that many rows per key.
@@ -187,7 +188,7 @@ class ValidationStream:
         w = Window.partitionBy("symbol", "trade_date").orderBy(
             F.col("src_file").desc(), F.col("line_no").desc(), F.col(series.REP).desc()
         )
-        keep = rows.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") <= DATE_CONTEXT)
+        keep = rows.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") <= self.date_context)
         return keep.select(*[f.name for f in self.datetail_schema.fields])
 
     def _next_symtail(self, chain: DataFrame) -> DataFrame:

@@ -29,9 +29,6 @@ def test_approx_percentiles_are_near_rank(spark, sf001):
             F.count_if(F.col("latency_ms") < F.col(col)).alias("below"),
             F.count_if(F.col("latency_ms") <= F.col(col)).alias("upto"),
         )
-        # Some rank of the returned value lies within 1% of q * n.
-        bad = ranks.filter(
-            (F.col("upto") < F.lit(q) * F.col("n") - 0.01 * F.col("n"))
-            | (F.col("below") + 1 > F.lit(q) * F.col("n") + 0.01 * F.col("n"))
-        )
+        # Some rank of the returned value lies less than one place from q * n.
+        bad = ranks.filter((F.col("upto") <= F.lit(q) * F.col("n") - 1) | (F.col("below") >= F.lit(q) * F.col("n")))
         assert bad.count() == 0, col

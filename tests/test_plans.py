@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from barsentry.plans import crosscheck_jobs, lookup_jobs
 
 
@@ -20,8 +22,12 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert "ReadSchema: struct<symbol:string,timestamp:timestamp,close:double>" in plan
 
 
-def test_lookups_prune_date_partitions(spark, sf0001):
-    df = lookup_jobs.price_lookup(spark, sf0001)
-    df.count()
-    plan = _plan(df)
-    assert "trade_date" in plan and "EvalPython" not in plan
+@pytest.mark.parametrize("lookup", ["price_lookup", "chain_asof_lookup", "lookback_features", "features_batch_lookup"])
+def test_lookups_read_only_asked_dates(spark, sf0001, lookup):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    answers = getattr(lookup_jobs, lookup)(spark, sf0001)
+    leaves = answers._jdf.queryExecution().executedPlan().inputPlan().collectLeaves()
+    stores = [scan for i in range(leaves.size()) if "trade_date" in (scan := leaves.apply(i).toString())]
+    assert stores and all("IN dynamicpruning" in scan for scan in stores)
+    assert "EvalPython" not in _plan(answers)

@@ -202,7 +202,8 @@ def test_parity_example(spark, s, f, cp, e_sf, e_fo, e_so, blame):
 
 def test_asof_boundary(spark):
     snaps = spark.createDataFrame(
-        [("X", dt.datetime(2025, 8, 22, 10, 15))], "symbol string, timestamp timestamp"
+        [("X", dt.date(2025, 8, 22), dt.datetime(2025, 8, 22, 10, 15))],
+        "symbol string, trade_date date, timestamp timestamp",
     )
     req = spark.createDataFrame(
         [(1, "X", dt.datetime(2025, 8, 22, 10, 20, 0)), (2, "X", dt.datetime(2025, 8, 22, 10, 20, 1))],
