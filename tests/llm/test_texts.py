@@ -29,6 +29,15 @@ def test_lines_shared_with_the_next_page_go(spark):
     assert page_text.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_page_text_does_not_depend_on_the_number_of_ranges(spark):
+    page = "<div>Site of {0}</div><div>{1}</div><div>Write to {0}</div>"
+    story = lambda i: " ".join(f"w{i * j % 97}" for j in range(1, 20))
+    rows = [(i, f"http://h{i % 3}.example/{i // 3}", page.format(i % 3, story(i))) for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for parts in (1, 7, 40):
+        assert {r["page_id"]: r["text"] for r in page_text.extract(pages, parts=parts).collect()} == {i: story(i) for i in range(40)}
+
+
 def test_longest_common_lines():
     assert page_text.common_lines([1, 2, 3, 4, 5], [2, 9, 4, 5, 1]) == {1, 3, 4}
     assert page_text.common_lines([], [1]) == set()
