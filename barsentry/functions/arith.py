@@ -7,11 +7,12 @@ IEEE behaviour instead: a move away from a zero price is an infinite return
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-
 def ieee_div(num: Column, den: Column) -> Column:
     """``num / den`` in double; x/0 is signed infinity, 0/0 and nulls are null."""
     num = num.cast("double")
@@ -41,3 +42,18 @@ def nan_to_null(c: Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Exact seconds from ``earlier`` to ``later`` as a double."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
+
+
+def normal_density(x: Column) -> Column:
+    """Density of the standard normal distribution."""
+    return F.exp(-x * x / 2) / math.sqrt(2 * math.pi)
+
+
+def normal_cdf(x: Column) -> Column:
+    """The standard normal distribution, exact to 1e-7 (Abramowitz and Stegun, formula 26.2.17)."""
+    k = 1 / (1 + 0.2316419 * F.abs(x))
+    tail = F.lit(0.0)
+    for b in (1.330274429, -1.821255978, 1.781477937, -0.356563782, 0.319381530):
+        tail = (tail + b) * k
+    tail = tail * normal_density(x)
+    return F.when(x < 0, tail).otherwise(1 - tail)

@@ -23,7 +23,10 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from barsentry.functions.flags import REPORTED_BITS, decode_mask
+from barsentry.functions.flags import (
+    BACKWARD_TIME, DUPLICATE_TIME, GAP_BEFORE, MISPLACED_FILLED, OHLC_VIOLATION, REPORTED_BITS, SPIKE_SMOOTHED,
+    STALE_PRICE, WIDE_CALENDAR_SPREAD, decode_mask,
+)
 from barsentry.operators import series
 from barsentry.plans.feedset import FeedSet
 
@@ -190,6 +193,32 @@ def futures_repair_audit(fs: FeedSet) -> DataFrame:
     return conform(a, FUTURES_DELETED)
 
 
+REPAIRS = MISPLACED_FILLED | SPIKE_SMOOTHED
+# Findings of single-feed validation; the deleted values were stored with these.
+FEED_BITS = BACKWARD_TIME | DUPLICATE_TIME | GAP_BEFORE | OHLC_VIOLATION | WIDE_CALENDAR_SPREAD | STALE_PRICE
+
+
+def undo_repairs(store: DataFrame, deleted: DataFrame) -> DataFrame:
+    """The rows of a spot or futures store with the prices they had before any repair.
+
+    A row that was repaired twice gets back what the first repair deleted. Each
+    repaired row has one such deleted row with the same time, volume and
+    findings; rows that agree in all of these differ in their prices only, which
+    the deleted rows bring along. So those rows replace the repaired ones.
+    """
+    mask = F.col("anomaly_code")
+    same = [c for c in store.columns if c not in ("open", "high", "low", "close", "anomaly_code")]
+    findings = mask.bitwiseAND(F.lit(FEED_BITS)).alias("_findings")
+    cleared = mask.bitwiseAND(F.lit(~REPAIRS)).alias("anomaly_code")
+    untouched = store.filter(mask.bitwiseAND(F.lit(REPAIRS)) == 0)
+    repaired = store.filter(mask.bitwiseAND(F.lit(REPAIRS)) != 0).select(*same, findings, cleared).distinct()
+    first = (F.col("deleted_reason") == "misplaced_filled") | (mask.bitwiseAND(F.lit(MISPLACED_FILLED)) == 0)
+    given = deleted.filter(first).withColumn("_findings", findings).drop("anomaly_code", "deleted_reason")
+    match = [given[c].eqNullSafe(repaired[c]) for c in [*same, "_findings"]]
+    prices = given.join(repaired, match).select(*[given[c] for c in given.columns if c != "_findings"], repaired["anomaly_code"])
+    return untouched.unionByName(prices)
+
+
 def anomaly_report(spot: DataFrame, futures_wide: DataFrame, options: DataFrame) -> DataFrame:
     """One row per flagged row and reported bit, across the three markets."""
     parts = []

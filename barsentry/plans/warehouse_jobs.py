@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsentry.plans import stores as st
 from barsentry.plans import warehouse as wh
@@ -128,6 +129,17 @@ def futures_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
     return published(spark, folder, "futures_repair_audit")
 
 
+def repair_undo(spark: SparkSession, folder: str) -> DataFrame:
+    """The spot and futures stores with every repair reversed from the deleted-values stores."""
+    stores = {n: published(spark, folder, n) for n in ("spot_store", "spot_repair_audit", "futures_store", "futures_repair_audit")}
+    spot = st.undo_repairs(stores["spot_store"], stores["spot_repair_audit"]).withColumns(
+        {"dataset": F.lit("spot"), "contract_type": F.lit(None).cast("string"), "expiry": F.lit(None).cast("date")}
+    )
+    futures = st.undo_repairs(stores["futures_store"], stores["futures_repair_audit"]).withColumn("dataset", F.lit("futures"))
+    columns = ["dataset", *[f.name for f in st.FUTURES_STORE.fields]]
+    return spot.select(*columns).unionByName(futures.select(*columns))
+
+
 def anomaly_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every finding: one row per flagged row and set bit."""
     return published(spark, folder, "anomaly_report")
