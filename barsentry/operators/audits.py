@@ -34,15 +34,16 @@ def missing_candles(
     """Session minutes at which a symbol of ``bars`` has no row.
 
     The expected set is every session minute for every symbol of the feed:
-    the product of two dimension-sized tables (distinct symbols, calendar
-    minutes), built per session day by exploding the day's minutes. With
+    distinct symbols are paired with the session days, whose minutes are then
+    exploded. With
     ``close_cutoff`` (``HH:mm``) minutes at or after it are left out.
     """
     g = grid
     if close_cutoff is not None:
         g = g.filter(F.date_format("minute_ts", "HH:mm") < F.lit(close_cutoff))
     symbols = bars.select("symbol").distinct()
-    expected = symbols.crossJoin(g.select("minute_ts"))
+    days = g.groupBy("date").agg(F.collect_list("minute_ts").alias("minutes"))
+    expected = symbols.crossJoin(days).select("symbol", F.explode("minutes").alias("minute_ts"))
     present = bars.select("symbol", F.col("timestamp").alias("minute_ts"))
     missing = expected.join(present, ["symbol", "minute_ts"], "left_anti")
     return missing.select(F.lit(feed).alias("feed"), "symbol", "minute_ts")

@@ -112,20 +112,11 @@ def parity_residuals(
 def parity_spot_futures_findings(residuals: DataFrame) -> DataFrame:
     """One finding per (market blamed, symbol, minute); one strike is enough."""
     vals = F.struct("spot_close", "near_month_close", "vix_close", "e_sf")
-    out = None
-    for finding, col in (("spot", "blame_spot"), ("futures", "blame_futures")):
-        part = (
-            residuals.filter(F.col(col))
-            .groupBy("symbol", "timestamp")
-            .agg(F.min(vals).alias("v"))
-            .select(
-                F.lit(finding).alias("finding"), "symbol", "timestamp",
-                F.col("v.spot_close").alias("close"), F.col("v.near_month_close").alias("near_month_close"),
-                F.col("v.vix_close").alias("vix_close"), F.col("v.e_sf").alias("e_sf"),
-            )
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    blamed = F.array_compact(F.array(F.when(F.col("blame_spot"), "spot"), F.when(F.col("blame_futures"), "futures")))
+    found = residuals.filter("blame_spot or blame_futures").withColumn("finding", F.explode(blamed))
+    return found.groupBy("finding", "symbol", "timestamp").agg(F.min(vals).alias("v")).select(
+        "finding", "symbol", "timestamp", F.col("v.spot_close").alias("close"), "v.near_month_close", "v.vix_close", "v.e_sf"
+    )
 
 
 def parity_options_outliers(residuals: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsentry.functions.arith import is_true
@@ -209,42 +209,36 @@ def raw_feed_audit(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("incomplete_chains")
     )
 
-    def with_common(df: DataFrame, feed: str) -> DataFrame:
-        cov = au.feed_coverage(df, feed).drop("feed")
+    def counted(df: DataFrame, feed: str, **checks: Column) -> DataFrame:
+        """All plain counts of a feed in one pass, with its alignment and missing minutes."""
+        cov = df.groupBy("symbol").agg(
+            F.count(F.lit(1)).alias("rows"), F.count_distinct(F.to_date("timestamp")).alias("trading_days"),
+            *[F.count_if(c).alias(n) for n, c in checks.items()],
+        )
         a = align.filter(F.col("feed") == feed).drop("feed")
         m = miss.filter(F.col("feed") == feed).drop("feed")
         return cov.join(a, ["symbol"], "left").join(m, ["symbol"], "left")
 
-    spot_checks = fs.spot_raw.groupBy("symbol").agg(
-        F.count_if(au.spot_quality_violation()).alias("ohlc_violations"),
-        F.count_if(au.frozen()).alias("frozen"),
-    )
-    spot = with_common(fs.spot_raw, "spot").join(spot_checks, ["symbol"], "left").join(
+    spot = counted(fs.spot_raw, "spot", ohlc_violations=au.spot_quality_violation(), frozen=au.frozen()).join(
         _spot_moves(fs).withColumnRenamed("moves_1pct", "spikes_1pct"), ["symbol"], "left"
     )
     parts.append(long(spot.fillna(0), "spot", [
         "rows", "trading_days", "missing_candles", "unsorted_lines", "backward_jumps", "duplicates",
         "ohlc_violations", "spikes_1pct", "frozen",
     ]))
-    fut_checks = fs.futures_raw.groupBy("symbol").agg(
-        F.count_if(au.futures_quality_violation()).alias("ohlc_violations"),
-        F.count_if(au.wide_spread()).alias("wide_spreads"),
-        F.count_if(au.frozen("near_month_")).alias("frozen"),
-    )
     fut = (
-        with_common(fs.futures_raw, "futures").join(fut_checks, ["symbol"], "left")
+        counted(
+            fs.futures_raw, "futures", ohlc_violations=au.futures_quality_violation(), wide_spreads=au.wide_spread(),
+            frozen=au.frozen("near_month_"),
+        )
         .join(_stale_counts(fs), ["symbol"], "left").join(basis, ["symbol"], "left")
     )
     parts.append(long(fut.fillna(0), "futures", [
         "rows", "trading_days", "missing_candles", "unsorted_lines", "backward_jumps", "duplicates",
         "ohlc_violations", "wide_spreads", "stale_windows", "frozen", "basis_outliers",
     ]))
-    opt_checks = fs.options_raw.groupBy("symbol").agg(
-        F.count_if(F.minute("timestamp") % 5 != 0).alias("misaligned"),
-        *[F.count_if(c).alias(n) for n, c in au.iv_checks().items()],
-    )
     opt = (
-        with_common(fs.options_raw, "options").join(opt_checks, ["symbol"], "left")
+        counted(fs.options_raw, "options", misaligned=F.minute("timestamp") % 5 != 0, **au.iv_checks())
         .join(chains, ["symbol"], "left").join(intrinsic, ["symbol"], "left")
     )
     parts.append(long(opt.fillna(0), "options", [
