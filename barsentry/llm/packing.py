@@ -4,12 +4,12 @@ Every partition packs its own documents by best-fit decreasing and works out,
 with dual feasible functions, how few sequences any packing of them could need.
 Where both numbers agree the packing is certified as the best one. Partitions
 with a gap hand the documents of their unfilled sequences to each other, and
-those are packed again.
+those are packed again. Only lengths take part in this; the token ids wait in
+compressed form and join their places at the end.
 """
 
 from __future__ import annotations
 
-import zlib
 from array import array
 from collections.abc import Iterator
 
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsentry.llm.batches import durable, id_and_text, rows_to_batches
+from barsentry.llm.batches import bounded_batches, durable, id_and_text, rows_to_batches
 from barsentry.llm.bpe import shipped_vocabulary, worker_encoder
 
 SEQUENCE_TOKENS = 2048
@@ -26,10 +26,12 @@ SEPARATOR = 0
 PIECES_PER_GROUP = 50_000
 EXCHANGES = 3
 
-_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_CODEC = "zstd"
+_PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PIECES_ARROW = pa.schema(
-    [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
+    [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]
 )
+_PLACED_ARROW = pa.schema([*_PIECES_ARROW, ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
 
 def lower_bound(lengths: np.ndarray, capacity: int) -> int:
@@ -86,7 +88,7 @@ def token_pieces(
 ) -> DataFrame:
     """Tokenise each document, end it with the separator and cut what is longer than a sequence.
 
-    Of a cut document all pieces but the first are full.
+    Of a cut document all pieces but the first are full. The ids are compressed.
     """
     shipped = shipped_vocabulary(docs.sparkSession, vocabulary)
     end = array("I", [SEPARATOR]).tobytes()
@@ -102,7 +104,8 @@ def token_pieces(
                     start, piece = 0, 0
                     while start < total:
                         length = (total - start) % capacity or capacity
-                        yield key, piece, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)])
+                        part = pa.compress(ids[4 * start : 4 * (start + length)], codec=_CODEC, asbytes=True)
+                        yield key, piece, start, length, part
                         start, piece = start + length, piece + 1
 
         return rows_to_batches(rows(), _PIECES_ARROW, size=20_000)
@@ -110,10 +113,24 @@ def token_pieces(
     return id_and_text(docs, id_col, text_col).mapInArrow(run, _PIECES)
 
 
+def _with_ids(placed: DataFrame) -> DataFrame:
+    """Placed pieces with their ids as plain bytes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows():
+            for batch in batches:
+                for *about, length, ids, sequence, offset in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                    yield *about, length, pa.decompress(ids, 4 * length, codec=_CODEC, asbytes=True), sequence, offset
+
+        return rows_to_batches(rows(), _PLACED_ARROW)
+
+    return bounded_batches(placed).select(*_PLACED_ARROW.names).mapInArrow(run, f"{_PIECES}, sequence_id long, offset long")
+
+
 def _packed(pieces: DataFrame, groups: int, seed: int, capacity: int) -> DataFrame:
-    """Pack each group of pieces on its own; adds group, bin, offset, fill, bins and bound."""
-    columns = [c for c in pieces.columns if c in _PIECES_ARROW.names]
-    schema = f"{_PIECES}, offset long, grp long, bin long, fill long, bins long, bound long"
+    """Pack each group of pieces, given by number and length, on its own; adds group, bin, offset, fill, bins and bound."""
+    columns = ["number", "length"]
+    schema = "number long, length long, offset long, grp long, bin long, fill long, bins long, bound long"
 
     def pack(table: pa.Table) -> pa.Table:
         lengths = table["length"].to_numpy()
@@ -126,7 +143,7 @@ def _packed(pieces: DataFrame, groups: int, seed: int, capacity: int) -> DataFra
         }
         return pa.table({**{c: table[c] for c in columns}, **added})
 
-    group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", F.lit(seed)), F.lit(groups))
+    group = F.pmod(F.xxhash64("number", F.lit(seed)), F.lit(groups))
     return pieces.select(*columns, group.alias("grp")).groupBy("grp").applyInArrow(pack, schema)
 
 
@@ -137,13 +154,17 @@ def pack_documents(
     """Pack all documents into as few sequences of ``capacity`` tokens as the method finds.
 
     Returns one row per piece: ``doc_id``, ``piece``, ``start``, ``length``,
-    ``ids_crc32``, ``sequence_id`` and ``offset``. An empty or null text is a
+    ``ids`` (binary, little-endian unsigned 32-bit), ``sequence_id`` and
+    ``offset``. The ids of a sequence's pieces, in the order of their offsets,
+    are the sequence. An empty or null text is a
     document of one separator; a null id stays null; repeated rows are packed
     as often as they occur; an empty table gives an empty result.
     """
-    pieces = durable(token_pieces(docs, id_col, text_col, vocabulary, capacity))
+    pieces = durable(
+        token_pieces(docs, id_col, text_col, vocabulary, capacity).withColumn("number", F.monotonically_increasing_id())
+    )
     full = pieces.filter(F.col("length") == capacity).select(
-        *pieces.columns, (F.monotonically_increasing_id() * 2).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
+        *_PIECES_ARROW.names, (F.col("number") * 2).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
     open_pieces = pieces.filter(F.col("length") < capacity)
     groups = max(1, -(-open_pieces.count() // per_group))
@@ -159,10 +180,10 @@ def pack_documents(
             break
         placed.append(_numbered(packed.filter(~loose), turn - 1, exchanges))
         packed = again
-    result = full
-    for part in [*placed, _numbered(packed, len(placed), exchanges)]:
-        result = result.unionByName(part)
-    return result
+    places = _numbered(packed, len(placed), exchanges)
+    for part in placed:
+        places = places.unionByName(part)
+    return _with_ids(full.unionByName(open_pieces.join(places, "number").select(*full.columns)))
 
 
 def _counts(packed: DataFrame) -> dict[str, int]:
@@ -175,4 +196,4 @@ def _counts(packed: DataFrame) -> dict[str, int]:
 def _numbered(packed: DataFrame, turn: int, exchanges: int) -> DataFrame:
     """Give the sequences of one packing numbers that no other packing uses."""
     number = (F.col("grp") * F.lit(1 << 22) + F.col("bin")) * F.lit(exchanges + 1) + F.lit(turn)
-    return packed.select(*_PIECES_ARROW.names, (number * 2 + 1).alias("sequence_id"), "offset")
+    return packed.select("number", (number * 2 + 1).alias("sequence_id"), "offset")

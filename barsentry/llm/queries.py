@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsentry.llm import (
     bpe, exact_dedup, line_templates, packing, page_text, personal_data, quality, simhash, token_counts, vectors,
@@ -14,8 +15,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document lies in training sequences of 2048 tokens."""
-    return packing.pack_documents(_table(spark, folder, "documents"))
+    """Where each document lies in training sequences of 2048 tokens, with a checksum of its token ids."""
+    packed = packing.pack_documents(_table(spark, folder, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

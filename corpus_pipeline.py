@@ -50,7 +50,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in sequences of 2048 tokens; returns one row per piece."""
+    """Place every document in sequences of 2048 tokens; returns one row per piece, with its token ids."""
     return packing.pack_documents(docs)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-import zlib
 
 import numpy as np
 import pytest
@@ -81,11 +80,20 @@ def test_packing_covers_every_token_once(odd_documents, library):
     tokens = library.encode("word " * 60_000, add_special_tokens=False).ids + [0]
     for r in rows:
         if r["doc_id"] == 8:
-            part = np.array(tokens[r["start"] : r["start"] + r["length"]], "<u4")
-            assert zlib.crc32(part.tobytes()) == r["ids_crc32"]
+            assert ids(r["ids"]) == tokens[r["start"] : r["start"] + r["length"]]
     assert packing.pack_documents(odd_documents.limit(0)).count() == 0
 
 
+def test_packed_sequences_hold_the_tokens_of_every_text(documents, library):
+    texts = {i: f"story {i} " * (1 + i * 7 % 23) for i in range(60)}
+    rows = packing.pack_documents(documents(list(texts.items())), capacity=32, per_group=10).collect()
+    found = {}
+    for r in sorted(rows, key=lambda r: (r["doc_id"], r["start"])):
+        found.setdefault(r["doc_id"], []).extend(ids(r["ids"]))
+    assert {i: library.decode(t[:-1]) for i, t in found.items()} == texts
+    assert {t[-1] for t in found.values()} == {packing.SEPARATOR}
+
+
 def test_partitions_with_gaps_exchange_documents(documents):
     docs = documents([(i, "a " * (3 + i % 7)) for i in range(120)])
     alone = packing.pack_documents(docs, capacity=16, per_group=6, exchanges=0)
