@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -41,21 +42,26 @@ def parse_line(line: bytes) -> tuple[bytes, bytes, bytes] | None:
     return hashlib.blake2b(leaf, digest_size=12).digest(), hashlib.blake2b(masked, digest_size=16).digest(), masked
 
 
-def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """Within a task, one row per distinct masked line with the ids of its documents."""
-    held: dict[bytes, tuple[bytes, bytes, list]] = {}
+def _gather(batches: Iterable[pa.RecordBatch], first: int) -> Iterator[tuple]:
+    """Within a task, one row per distinct masked line with the ids of its documents.
+
+    Documents without an id are numbered from ``first`` on and listed apart.
+    """
+    held: dict[bytes, tuple[bytes, bytes, list, list]] = {}
+    unnamed = count(first)
     size = 0
     for batch in batches:
         for key, text in zip(batch["id"].to_pylist(), utf8(batch["text"]), strict=True):
+            place, document = (2, key) if key is not None else (3, next(unnamed))
             for leaf, digest, masked in {p[1]: p for line in text.split(b"\n") if (p := parse_line(line))}.values():
                 if digest not in held:
-                    held[digest] = (leaf, masked, [])
+                    held[digest] = (leaf, masked, [], [])
                     size += len(masked) + 300
-                held[digest][2].append(key)
+                held[digest][place].append(document)
         if size > HELD_BYTES:
-            yield from ((leaf, digest, masked, ids) for digest, (leaf, masked, ids) in held.items())
+            yield from ((leaf, digest, *rest) for digest, (leaf, *rest) in held.items())
             held, size = {}, 0
-    yield from ((leaf, digest, masked, ids) for digest, (leaf, masked, ids) in held.items())
+    yield from ((leaf, digest, *rest) for digest, (leaf, *rest) in held.items())
 
 
 class Leaf:
@@ -88,35 +94,41 @@ def recurring_lines(
     min_documents: int = MIN_DOCUMENTS, similarity: float = SIMILARITY,
 ) -> DataFrame:
     """``template, digest, ids``: the documents of each masked line of a recurring template."""
-    gathered_schema = pa.schema([("leaf", pa.binary()), ("digest", pa.binary()), ("masked", pa.binary()), ("ids", pa.list_(pa.int64()))])
+    gathered_schema = pa.schema([
+        ("leaf", pa.binary()), ("digest", pa.binary()), ("masked", pa.binary()),
+        ("ids", pa.list_(pa.int64())), ("unnamed", pa.list_(pa.int64())),
+    ])
     schema = pa.schema([("template", pa.int64()), ("digest", pa.binary()), ("ids", pa.list_(pa.int64()))])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return rows_to_batches(_gather(batches), gathered_schema)
+        return rows_to_batches(_gather(batches, TaskContext.get().partitionId() << 40), gathered_schema)
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
-            leaf_at, tree, waiting = None, Leaf(similarity), {}
+            leaf_at, tree, waiting, recurring = None, Leaf(similarity), {}, set()
             first = TaskContext.get().partitionId() << 40  # a number for every template of every task
             for batch in batches:
-                for leaf, digest, masked, ids in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                for leaf, digest, masked, ids, unnamed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                     if leaf != leaf_at:
                         first += len(tree.templates)
-                        leaf_at, tree, waiting = leaf, Leaf(similarity), {}
+                        leaf_at, tree, waiting, recurring = leaf, Leaf(similarity), {}, set()
                     number = tree.add(digest, masked)
+                    line = first + number, digest, ids
+                    if number in recurring:
+                        yield line
+                        continue
                     # a template's lines wait until enough documents have it
-                    held = waiting.setdefault(number, [])
-                    if held is not None:
-                        held.append((digest, ids))
-                        if sum(len(i) for _, i in held) < min_documents:
-                            continue
-                        waiting[number] = None
-                    for line in held or [(digest, ids)]:
-                        yield first + number, *line
+                    held, documents = waiting.setdefault(number, ([], set()))
+                    held.append(line)
+                    documents.update(ids, (("unnamed", n) for n in unnamed))
+                    if len(documents) >= min_documents:
+                        recurring.add(number)
+                        del waiting[number]
+                        yield from held
 
         return rows_to_batches(rows(), schema)
 
-    lines = id_and_text(docs, id_col, text_col).mapInArrow(gather, "leaf binary, digest binary, masked binary, ids array<long>")
+    lines = id_and_text(docs, id_col, text_col).mapInArrow(gather, "leaf binary, digest binary, masked binary, ids array<long>, unnamed array<long>")
     sorted_lines = lines.repartition("leaf").sortWithinPartitions("leaf", "digest")
     return sorted_lines.mapInArrow(group, "template long, digest binary, ids array<long>")
 

@@ -91,3 +91,12 @@ def test_recurring_lines_stay_in_one_document(documents, odd_documents):
     assert all("Seen by" not in rows[i]["text"] and rows[i]["n_lines"] == 4 for i in range(1, 8))
     assert line_templates.drop_recurring_lines(odd_documents).filter("n_dropped > 0").count() == 0
     assert line_templates.drop_recurring_lines(odd_documents).count() == odd_documents.count()
+
+
+def test_several_like_lines_of_one_document_count_once(documents):
+    recipe = lambda *things: "\n".join(f"Now add the {x} pepper to the pan" for x in things)
+    texts = [(1, recipe("red", "green", "black")), (2, recipe("white", "pink")), (None, recipe("hot", "old", "dry", "raw"))]
+    rows = line_templates.drop_recurring_lines(documents(texts)).collect()
+    assert sorted(r["text"] for r in rows) == sorted(t for _, t in texts)
+    rows = line_templates.drop_recurring_lines(documents(texts), min_documents=3).collect()
+    assert {r["doc_id"]: r["n_dropped"] for r in rows} == {1: 0, 2: 2, None: 0}
