@@ -4,7 +4,9 @@ Lines are sorted into a tree of fixed depth: first by their number of words,
 then by their leading words. Within a leaf, lines that agree on most words form
 a template; the words in which they differ are its variable fields, as are
 words with digits. A template that recurs across documents is boilerplate. Its
-lines are dropped from every document but the one with the smallest id.
+lines are dropped from every document but the one with the smallest id. Short
+lines can agree by chance and need several documents for that; a long passage
+is a repeat as soon as a second document has it.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from barsentry.llm.batches import bounded_batches, durable, id_and_text, rows_to
 LEADING_WORDS = 3
 SIMILARITY = 0.8
 MIN_DOCUMENTS = 5
+LONG_WORDS = 50  # a template of more words recurs from two documents on
 HELD_BYTES = 64 << 20  # of distinct lines that a task joins before it passes them on
 
 FIELD = b"<*>"
@@ -88,6 +91,12 @@ class Leaf:
         self._known[digest] = number
         return number
 
+    def documents_needed(self, number: int, min_documents: int) -> int:
+        """How many documents make a template recur; long ones with few variable fields need only two."""
+        words = self.templates[number]
+        long = len(words) > LONG_WORDS and words.count(FIELD) <= (1 - self._similarity) * len(words)
+        return min(2, min_documents) if long else min_documents
+
 
 def recurring_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -121,7 +130,7 @@ def recurring_lines(
                     held, documents = waiting.setdefault(number, ([], set()))
                     held.append(line)
                     documents.update(ids, (("unnamed", n) for n in unnamed))
-                    if len(documents) >= min_documents:
+                    if len(documents) >= tree.documents_needed(number, min_documents):
                         recurring.add(number)
                         del waiting[number]
                         yield from held
@@ -137,7 +146,7 @@ def drop_recurring_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     min_documents: int = MIN_DOCUMENTS, similarity: float = SIMILARITY,
 ) -> DataFrame:
-    """Drop lines whose template occurs in ``min_documents`` documents or more.
+    """Drop lines whose template occurs in ``min_documents`` documents or more, long passages from two on.
 
     Returns one row per input row: ``doc_id``, ``text`` without those lines,
     ``n_lines`` and ``n_dropped``. The document with the smallest id keeps its

@@ -100,3 +100,12 @@ def test_several_like_lines_of_one_document_count_once(documents):
     assert sorted(r["text"] for r in rows) == sorted(t for _, t in texts)
     rows = line_templates.drop_recurring_lines(documents(texts), min_documents=3).collect()
     assert {r["doc_id"]: r["n_dropped"] for r in rows} == {1: 0, 2: 2, None: 0}
+
+
+def test_a_long_passage_stays_in_one_of_two_documents(documents):
+    passage = " ".join(f"{a}{b}" for a in "abcdefgh" for b in "klmnopq")
+    numbers = " ".join(["row", "of", "numbers", *map(str, range(60))])
+    short = "a short line that two texts share"
+    docs = documents([(i, f"{own}\n{passage}\n{numbers}\n{short}") for i, own in enumerate(["first text", "another one"])])
+    rows = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert rows == {0: f"first text\n{passage}\n{numbers}\n{short}", 1: f"another one\n{numbers}\n{short}"}
