@@ -4,7 +4,9 @@ A vector is scaled to length one and projected onto random directions. Each
 projection is cut into steps; ten steps together name a bucket. Vectors at a
 small Euclidean distance often share a bucket, and over 32 tables of buckets a
 pair with cosine 0.9 meets at least once with a probability of 0.99, closer
-pairs almost surely. Vectors that meet are compared exactly.
+pairs almost surely. Vectors that meet are compared exactly. A large bucket is
+cut into blocks, and each pair of blocks is compared on its own, so that no task
+has to hold more than two blocks of it.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ TABLES = 32
 STEPS = 10
 STEP_WIDTH = 2.0
 SEED = 42
-RUN_ROWS = 1 << 16
+BLOCK_ROWS = 1 << 14
 TILE = 1024
 
 
@@ -54,27 +56,32 @@ def bucket_names(units: np.ndarray, tables: int = TABLES, steps: int = STEPS) ->
 
 
 def _bucket_links(table: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For whole buckets: nodes, how many vectors each newly links with, and a node it is connected to.
+    """For whole pairs of blocks: nodes, how many vectors each newly links with, and a node it is connected to.
 
-    A pair that shares several buckets counts in the first table only.
+    A block paired with itself is compared within, two blocks only with each
+    other; the rows of the first come first. A pair of vectors that shares several buckets counts in the first table only.
     """
-    node, copies, number, size = (table[c].to_numpy() for c in ("node", "copies", "tbl", "size"))
+    node, copies, number, size, one, two, block = (
+        table[c].to_numpy() for c in ("node", "copies", "tbl", "size", "one", "two", "block")
+    )
     names = table["names"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
     bucket = names[np.arange(len(node)), number]
     offsets = np.r_[0, np.cumsum(size)]
     flat = table["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64)
     flat /= np.repeat(np.maximum.reduceat(np.abs(flat), offsets[:-1]), size)
     flat /= np.repeat(np.sqrt(np.add.reduceat(np.square(flat), offsets[:-1])), size)
-    new = (np.diff(number) != 0) | (np.diff(bucket) != 0) | (np.diff(size) != 0)
+    new = (np.diff(number) != 0) | (np.diff(bucket) != 0) | (np.diff(size) != 0) | (np.diff(one) != 0) | (np.diff(two) != 0)
     edges = np.r_[0, np.flatnonzero(new) + 1, len(node)]
     for a, b in zip(edges[:-1], edges[1:], strict=True):
         if b - a < 2:
             continue
         units = flat[offsets[a] : offsets[b]].reshape(b - a, -1)
         links, groups = None, None
-        for i in range(0, b - a, TILE):
-            for j in range(i, b - a, TILE):
-                near = units[i : i + TILE] @ units[j : j + TILE].T >= min_cosine
+        within = one[a] == two[a]
+        end = b - a if within else np.count_nonzero(block[a:b] == one[a])
+        for i in range(0, end, TILE):
+            for j in range(i if within else end, b - a, TILE):
+                near = units[i : min(i + TILE, end)] @ units[j : j + TILE].T >= min_cosine
                 if i == j and np.count_nonzero(near) <= len(near):
                     continue  # each vector is near itself only
                 x, y = np.nonzero(near)
@@ -93,9 +100,8 @@ def _bucket_links(table: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarr
         yield node[a + some], links[some], node[a + groups.root[some]]
 
 
-def _distinct_links(distinct: DataFrame, min_cosine: float) -> DataFrame:
-    """``node, links, other`` for distinct vectors with ``node``, ``copies`` and ``embedding``."""
-    bounded_batches(distinct)
+def _named(distinct: DataFrame) -> DataFrame:
+    """Distinct vectors with their size and the names of their buckets."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,22 +116,59 @@ def _distinct_links(distinct: DataFrame, min_cosine: float) -> DataFrame:
             arrays = [batch["node"], batch["copies"], vectors, pa.array(sizes.astype(np.int32)), pa.array(list(names), pa.list_(pa.int32()))]
             yield pa.RecordBatch.from_arrays(arrays, names=["node", "copies", "embedding", "size", "names"])
 
+    kind = distinct.schema["embedding"].dataType.simpleString()
+    return bounded_batches(distinct).select("node", "copies", "embedding").mapInArrow(
+        name, f"node long, copies long, embedding {kind}, size int, names array<int>"
+    )
+
+
+def _dealt(named: DataFrame, block_rows: int) -> DataFrame:
+    """One row for each pair of blocks that a vector has to be compared in: ``tbl, bucket, size, one, two, block``.
+
+    Buckets of up to ``block_rows`` vectors are one block, paired with itself.
+    """
+    sizes = named.select("size", F.posexplode("names").alias("tbl", "bucket")).groupBy("tbl", "bucket", "size").count()
+    # there are few large buckets: each takes up block_rows vectors of its table
+    large = {(r["tbl"], r["bucket"], r["size"]): -(-r["count"] // block_rows) for r in sizes.filter(F.col("count") > block_rows).collect()}
+    place = pa.struct([(c, pa.int32()) for c in ("tbl", "bucket", "one", "two", "block")])
+
+    def places(node: int, size: int, names: list[int]) -> Iterator[tuple]:
+        mixed = (node * 0x9E3779B97F4A7C15 & (1 << 64) - 1) >> 32
+        for number, bucket in enumerate(names):
+            blocks = large.get((number, bucket, size), 1)
+            block = mixed % blocks
+            for other in range(blocks):
+                yield number, bucket, min(block, other), max(block, other), block
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch[c].to_pylist() for c in ("node", "size", "names")), strict=True)
+            found = [[dict(zip(place.names, p, strict=True)) for p in places(*row)] for row in rows]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(place))], names=[*batch.schema.names, "places"])
+
+    kind = named.schema["embedding"].dataType.simpleString()
+    fields = "array<struct<tbl:int,bucket:int,one:int,two:int,block:int>>"
+    return named.mapInArrow(
+        deal, f"node long, copies long, embedding {kind}, size int, names array<int>, places {fields}"
+    ).select("node", "copies", "embedding", "size", "names", F.inline("places"))
+
+
+def _distinct_links(distinct: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
+    """``node, links, other`` for distinct vectors with ``node``, ``copies`` and ``embedding``."""
+    keys = ("tbl", "bucket", "size", "one", "two")
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_keys(batches, ("tbl", "bucket", "size"), RUN_ROWS):
+        for table in whole_keys(batches, keys, 2 * block_rows):
             for node, links, other in _bucket_links(table, min_cosine):
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in (node, links, other)], names=["node", "links", "other"])
 
-    kind = distinct.schema["embedding"].dataType.simpleString()
-    named = distinct.select("node", "copies", "embedding").mapInArrow(
-        name, f"node long, copies long, embedding {kind}, size int, names array<int>"
-    )
-    rows = named.select("*", F.posexplode("names").alias("tbl", "bucket"))
-    keys = ("tbl", "bucket", "size")
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "node long, links long, other long")
+    rows = _dealt(durable(_named(distinct)), block_rows)
+    return rows.repartition(*keys).sortWithinPartitions(*keys, "block").mapInArrow(compare, "node long, links long, other long")
 
 
 def near_duplicates(
-    vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", min_cosine: float = MIN_COSINE
+    vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", min_cosine: float = MIN_COSINE,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Link vectors with a cosine of at least ``min_cosine`` and group what is linked.
 
@@ -134,7 +177,8 @@ def near_duplicates(
     row names its group). Vectors that are null, empty or zero, or that hold a
     null or non-finite component, link with nothing, and neither do vectors of
     different sizes. Repeated rows are copies of each other and keep their id;
-    a null id is never the name of a group with other ids.
+    a null id is never the name of a group with other ids. The result does not
+    depend on ``block_rows``, the size of the blocks that large buckets are cut into.
     """
     rows = vectors.select(vectors[id_col].cast("long").alias("vec_id"), vectors[vector_col].alias("embedding"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
@@ -142,7 +186,7 @@ def near_duplicates(
     sound = rows.filter(usable)
     copies = sound.groupBy("embedding").agg(F.min("vec_id").alias("least_id"), F.count(F.lit(1)).alias("copies"))
     distinct = durable(copies.withColumn("node", F.monotonically_increasing_id()))
-    found = durable(_distinct_links(distinct, min_cosine))
+    found = durable(_distinct_links(distinct, min_cosine, block_rows))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select("node", "other"))
     grouped = distinct.join(links, "node", "left").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -84,6 +84,20 @@ def test_vectors_equal_pairwise_cosines(spark):
     assert all(got[1000 + i]["kept"] and got[1000 + i]["n_links"] == 0 for i in range(len(odd)))
 
 
+def test_large_buckets_are_compared_in_blocks(spark):
+    draw = np.random.default_rng(6)
+    points = draw.normal(size=16) + draw.normal(size=(300, 16)) * 0.25
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    units = vectors.unit_vectors(points)
+    near = units @ units.T >= vectors.MIN_COSINE
+    whole, cut = ({r["vec_id"]: r for r in vectors.near_duplicates(table, block_rows=n).collect()} for n in (1000, 20))
+    assert whole == cut
+    assert [cut[i]["component_id"] for i in range(300)] == groups_of(300, lambda i, j: near[i, j])
+    named = vectors._named(table.selectExpr("vec_id as node", "1L as copies", "embedding"))
+    largest = lambda n: vectors._dealt(named, n).groupBy("tbl", "bucket", "size", "one", "two").count().agg({"count": "max"}).first()[0]
+    assert largest(20) < 80 < largest(1000)
+
+
 def test_recurring_lines_stay_in_one_document(documents, odd_documents):
     docs = documents([(i, f"own text of document {'abcdefgh'[i]}\nSeen by reader {i} of this fine site\n\nend{i}") for i in range(8)])
     rows = {r["doc_id"]: r for r in line_templates.drop_recurring_lines(docs).collect()}
