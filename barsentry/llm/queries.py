@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsentry.llm import (
-    bpe, exact_dedup, line_templates, packing, page_text, personal_data, quality, simhash, token_counts, vectors,
+    alignment, bpe, exact_dedup, line_templates, packing, page_text, personal_data, quality, simhash, token_counts,
+    vectors, warc,
 )
+from barsentry.session import new_run_id, shared_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +65,23 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that recur across documents."""
     return line_templates.drop_recurring_lines(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages into WARC archives and list what the archives hold, without decoding a payload."""
+    archives = f"{shared_dir(spark)}/archives-{new_run_id()}"
+    prefix = "urn:page:"
+    warc.write_archives(warc.page_records(_table(spark, folder, "pages"), prefix=prefix), archives)
+    records = warc.read_archives(
+        spark, archives, "record_id string, record_type string, refers_to string, payload_digest string, payload_bytes long"
+    )
+    page = lambda c: F.substring(c, len(prefix) + 1, 20).cast("long")
+    return records.filter(F.col("record_type").isin("response", "revisit")).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer cover each document."""
+    aligned = alignment.align_corpus(_table(spark, folder, "documents"), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
