@@ -101,7 +101,8 @@ class Aligned:
         self._written = tokenizers.written
         self._ids = [len(tokenizers.first_bytes), len(tokenizers.second_bytes)]
         # every stretch between two neighbouring ends lies in one token of either kind: one link
-        stretches = np.union1d(*ends)
+        both = np.sort(np.concatenate(ends), kind="stable")
+        stretches = both[np.diff(both, prepend=0) > 0]
         a, b = (np.searchsorted(e, stretches, "left") for e in ends)
         text_of = np.repeat(np.arange(len(texts)), self.sizes[:, 0])
         keys = text_of[a] * (self._ids[0] * self._ids[1]) + self.first[a] * self._ids[1] + self.second[b]
