@@ -20,6 +20,11 @@ keeps the work spread out:
    following it, and the windows run per (series, chunk). Rows flagged
    ``_core`` are the chunk's own; the copies are dropped afterwards.
 4. ``expand_copies``: weighted rows are exploded back to one row per copy.
+
+Rules over arrival order alone need no positions. ``line_blocks`` keeps the lines
+of a file together in blocks and sends each block only the few rows around it: the
+last rows of every block are picked before any shuffle, and those small edges are
+what is ordered per series. The full rows move once.
 """
 
 from __future__ import annotations
@@ -175,6 +180,50 @@ def core_rows(df: DataFrame) -> DataFrame:
     return df.filter(F.col(CORE)).drop(CHUNK, CORE)
 
 
+BLOCK = ["_file", "_blk"]
+ROLE = "_role"
+OWN, SAME_DATE, NEXT_TO = 0, 1, 2  # a block's own rows, earlier ones of the same date, those right before and after
+
+
+def line_blocks(
+    df: DataFrame, keys: Sequence[str], own: DataFrame, same_date: int, before: int, next_value: str,
+    layout: SeriesLayout = DEFAULT_LAYOUT,
+) -> DataFrame:
+    """Deal rows out in blocks of lines, each with copies of the neighbours that window rules look at.
+
+    A block (columns ``BLOCK``) holds lines of one file of a series. To its own
+    rows come, by ``ROLE``, the last ``same_date`` earlier rows of each of its
+    dates, the ``before`` rows that arrived before it, and the row after it with
+    no value but ``next_value``. ``df`` are collapsed rows; ``own`` are the same
+    rows, or some of them, with any further columns.
+    """
+    order = ["src_file", "line_no", REP]
+    homes = {
+        "_file": F.col("src_file"), "_blk": F.floor(F.col("line_no") / F.lit(layout.block_lines)),
+        "_date": F.to_date("timestamp"),
+    }
+    rows = df.withColumns(homes)
+    latest = Window.partitionBy(*keys, *BLOCK, "_date").orderBy(*[F.col(c).desc() for c in order[1:]])
+    edges = rows.withColumn("_k", F.row_number().over(latest)).filter(F.col("_k") <= max(same_date, before)).drop("_k")
+
+    def earlier(series: list[str], count: int, role: int) -> DataFrame:
+        w = Window.partitionBy(*series).orderBy(*order)
+        opens = F.lag(F.struct(*BLOCK)).over(w).eqNullSafe(F.struct(*BLOCK))
+        held = edges.withColumns({"_same": opens, "_held": F.collect_list(F.struct(*df.columns, "_date")).over(w.rowsBetween(-count, -1))})
+        return held.filter(~F.col("_same")).select(*BLOCK, F.inline("_held"), F.lit(role).alias(ROLE))
+
+    firsts = rows.groupBy(*keys, *BLOCK).agg(F.min_by(next_value, "line_no").alias(next_value), F.min("line_no").alias("line_no"))
+    w = Window.partitionBy(*keys).orderBy(*BLOCK)
+    after = firsts.select(
+        *keys, F.col("_file").alias("src_file"), "line_no", F.lit(0).cast("long").alias(REP), next_value,
+        *[F.lag(c).over(w).alias(c) for c in BLOCK], F.lit(NEXT_TO).alias(ROLE),
+    ).filter(F.col("_file").isNotNull())
+    whole = own.withColumns({**homes, ROLE: F.lit(OWN)})
+    for part in (earlier([*keys, "_date"], same_date, SAME_DATE), earlier(list(keys), before, NEXT_TO), after):
+        whole = whole.unionByName(part, allowMissingColumns=True)
+    return whole.repartition(*keys, *BLOCK)
+
+
 def expand_copies(df: DataFrame) -> DataFrame:
     """Explode weighted rows back to one row per copy and drop helpers."""
     out = df.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col(WEIGHT))))

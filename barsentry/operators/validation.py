@@ -26,7 +26,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barsentry.functions import flags
@@ -117,7 +117,11 @@ def date_rules(
     df = reps.withColumn("_trade_date", F.to_date("timestamp"))
     before = rules.stale_rows if stale_leg is not None else 1
     df = series.chunk(series.with_position(df, dkeys, layout=layout), before, 0, layout)
-    w = series.window(dkeys)
+    return series.core_rows(_date_flags(df, series.window(dkeys), stale_leg, rules)).drop(series.POS, "_trade_date")
+
+
+def _date_flags(df: DataFrame, w: WindowSpec, stale_leg: str | None, rules: RepairRules) -> DataFrame:
+    """``_gap`` and ``_stale`` over a window of same-date rows in arrival order."""
     prev_ts = F.lag("timestamp").over(w)
     df = df.withColumn("_gap", is_true(seconds_between(F.col("timestamp"), prev_ts) > rules.gap_seconds))
     if stale_leg is not None:
@@ -125,10 +129,8 @@ def date_rules(
         unchanged = is_true(close == F.lag(close).over(w)) & is_true(F.col(f"{stale_leg}volume") > 0)
         df = df.withColumn("_eq", unchanged.cast("int"))
         run = F.sum("_eq").over(w.rowsBetween(-(rules.stale_rows - 1), 0))
-        df = df.withColumn("_stale", is_true(run >= rules.stale_rows)).drop("_eq")
-    else:
-        df = df.withColumn("_stale", F.lit(False))
-    return series.core_rows(df).drop(series.POS, "_trade_date")
+        return df.withColumn("_stale", is_true(run >= rules.stale_rows)).drop("_eq")
+    return df.withColumn("_stale", F.lit(False))
 
 
 def with_duplicate_flags(flagged: DataFrame, reps: DataFrame, keys: list[str]) -> DataFrame:
@@ -156,10 +158,20 @@ def _repair_chain(
     rules: RepairRules,
     layout: SeriesLayout,
 ) -> DataFrame:
-    """Flag and repair one feed's collapsed series; adds audit helper columns."""
-    df = date_rules(reps, keys, kind.stale_leg, rules, layout)
-    df = with_duplicate_flags(df, reps, keys)
-    return repair_chain(df, keys, kind, rules, layout)
+    """Flag and repair one feed's collapsed series; adds audit helper columns.
+
+    Full rows are shuffled three times: to collapse copies, to meet the repeated
+    timestamps, and into blocks of lines.
+    """
+    own = with_duplicate_flags(reps, reps, keys)
+    blocks = series.line_blocks(reps, keys, own, rules.stale_rows, 3, f"{kind.test_leg}close", layout)
+    at = [*keys, *series.BLOCK]
+    role = F.col(series.ROLE)
+    arrival = ["src_file", "line_no", series.REP]
+    by_date = Window.partitionBy(*at, "_date", role == series.NEXT_TO).orderBy(*arrival)
+    df = _date_flags(blocks, by_date, kind.stale_leg, rules).filter(role != series.SAME_DATE)
+    df = _series_rules(df, Window.partitionBy(*at).orderBy(*arrival), kind, rules)
+    return _with_masks(df.filter(role == series.OWN).drop(*series.BLOCK, "_date", series.ROLE))
 
 
 def repair_chain(
@@ -172,6 +184,12 @@ def repair_chain(
     """Series rules and the two repairs over collapsed rows carrying ``_gap``,
     ``_stale`` and ``_dup``. Keeps ``_pos``, the input prices (``_in_*``), the
     step-one prices (``_mp_*``) and the masks before each repair."""
+    df = series.chunk(series.with_position(df, keys, layout=layout), 3, 1, layout)
+    return _with_masks(series.core_rows(_series_rules(df, series.window(keys), kind, rules)))
+
+
+def _series_rules(df: DataFrame, w: WindowSpec, kind: "FeedKind", rules: RepairRules) -> DataFrame:
+    """The rules and repairs over a window that holds three rows before each row in question and one after."""
     legs, test_leg, check_open = kind.legs, kind.test_leg, kind.check_open
     extra_bits = []
     if kind.spread:
@@ -183,8 +201,6 @@ def repair_chain(
         bad = ohlc_violation(o, F.col(f"{leg}high"), F.col(f"{leg}low"), F.col(f"{leg}close"), check_open)
         ohlc = bad if ohlc is None else (ohlc | bad)
 
-    df = series.chunk(series.with_position(df, keys, layout=layout), 3, 1, layout)
-    w = series.window(keys)
     base = [
         (F.col("timestamp") < F.lag("timestamp").over(w), flags.BACKWARD_TIME),
         (F.col("_dup"), flags.DUPLICATE_TIME),
@@ -223,7 +239,10 @@ def repair_chain(
             for p in prices
         ],
     )
-    df = series.core_rows(df)
+    return df
+
+
+def _with_masks(df: DataFrame) -> DataFrame:
     m1 = F.col("_m0").bitwiseOR(flags.bit_if(F.col("_misplaced"), flags.MISPLACED_FILLED))
     df = df.withColumn("_m1", m1.cast("int"))
     m2 = F.col("_m1").bitwiseOR(flags.bit_if(F.col("_spike"), flags.SPIKE_SMOOTHED))

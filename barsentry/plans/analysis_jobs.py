@@ -49,8 +49,9 @@ def threshold_breach_counts(spark: SparkSession, folder: str) -> DataFrame:
 def repair_impact_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Large moves before and after repair and rows changed, per symbol."""
     reps = FeedSet(spark, folder).spot_validated.reps.select(
-        "symbol", "_in_close", "close", "anomaly_code", series.POS, series.WEIGHT
+        "symbol", "_in_close", "close", "anomaly_code", "src_file", "line_no", series.REP, series.WEIGHT
     )
+    reps = series.with_position(reps, ["symbol"])
     d = an.moves_in_order(reps, "_in_close", "_before")
     d = an.moves_in_order(d, "close", "_after")
     w = F.col(series.WEIGHT)
