@@ -52,6 +52,7 @@ class RepairRules:
 
 
 DEFAULT_RULES = RepairRules()
+LOOK_BACK = 3  # rows before a row that decide its repair
 
 
 @dataclass
@@ -164,7 +165,7 @@ def _repair_chain(
     timestamps, and into blocks of lines.
     """
     own = with_duplicate_flags(reps, reps, keys)
-    blocks = series.line_blocks(reps, keys, own, rules.stale_rows, 3, f"{kind.test_leg}close", layout)
+    blocks = series.line_blocks(reps, keys, own, rules.stale_rows, LOOK_BACK, f"{kind.test_leg}close", layout)
     at = [*keys, *series.BLOCK]
     role = F.col(series.ROLE)
     arrival = ["src_file", "line_no", series.REP]
@@ -184,7 +185,7 @@ def repair_chain(
     """Series rules and the two repairs over collapsed rows carrying ``_gap``,
     ``_stale`` and ``_dup``. Keeps ``_pos``, the input prices (``_in_*``), the
     step-one prices (``_mp_*``) and the masks before each repair."""
-    df = series.chunk(series.with_position(df, keys, layout=layout), 3, 1, layout)
+    df = series.chunk(series.with_position(df, keys, layout=layout), LOOK_BACK, 1, layout)
     return _with_masks(series.core_rows(_series_rules(df, series.window(keys), kind, rules)))
 
 
@@ -294,12 +295,18 @@ def validate_spot(
     keys: Sequence[str] = ("symbol",),
     rules: RepairRules = DEFAULT_RULES,
     layout: SeriesLayout = DEFAULT_LAYOUT,
+    earlier: DataFrame | None = None,
 ) -> Validated:
-    """Flag and repair spot bars; one output row per input row."""
+    """Flag and repair spot bars; one output row per input row.
+
+    ``earlier`` are collapsed rows that arrived before; they are validated along.
+    """
     keys = list(keys)
     cols = [c for c in SPOT_COLUMNS if c != "anomaly_code"]
     layout = series.looking_back(layout, rules.stale_rows)
     reps = series.collapse_copies(bars.select(*cols), layout)
+    if earlier is not None:
+        reps = reps.unionByName(earlier)
     out = _repair_chain(reps, keys, SPOT_KIND, rules, layout)
     return Validated(out, SPOT_COLUMNS, cols)
 
@@ -309,12 +316,18 @@ def validate_futures(
     keys: Sequence[str] = ("symbol",),
     rules: RepairRules = DEFAULT_RULES,
     layout: SeriesLayout = DEFAULT_LAYOUT,
+    earlier: DataFrame | None = None,
 ) -> Validated:
-    """Flag and repair wide futures bars on the near leg; both legs are replaced."""
+    """Flag and repair wide futures bars on the near leg; both legs are replaced.
+
+    ``earlier`` are collapsed rows that arrived before; they are validated along.
+    """
     keys = list(keys)
     cols = [c for c in FUTURES_COLUMNS if c != "anomaly_code"]
     layout = series.looking_back(layout, rules.stale_rows)
     reps = series.collapse_copies(bars.select(*cols), layout)
+    if earlier is not None:
+        reps = reps.unionByName(earlier)
     out = _repair_chain(reps, keys, FUTURES_KIND, rules, layout)
     return Validated(out, FUTURES_COLUMNS, cols)
 

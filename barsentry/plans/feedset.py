@@ -42,6 +42,7 @@ class FeedSet:
         rules: val.RepairRules = val.DEFAULT_RULES,
         parity: cm.ParityRules = cm.DEFAULT_PARITY,
         option_rules: OptionRules = OptionRules(),
+        past=None,
     ):
         self.spark = configure(spark)
         self.folder = folder
@@ -49,6 +50,7 @@ class FeedSet:
         self.rules = rules
         self.parity = parity
         self.option_rules = option_rules
+        self.past = past  # rows carried over from earlier trade dates (plans.carried.Past)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame], **kwargs) -> "FeedSet":
@@ -57,6 +59,34 @@ class FeedSet:
         fs.__dict__.update(frames)
         return fs
 
+    def from_date(self, since, past) -> "FeedSet":
+        """The feeds from a trade date on, with what is carried over from before it."""
+        dated = {n: self._since(getattr(self, n), since) for n in ("spot_raw", "futures_raw", "options_raw", "vix")}
+        return FeedSet.from_frames(
+            self.spark, dated | {"flows": self.flows}, layout=self.layout, rules=self.rules, parity=self.parity,
+            option_rules=self.option_rules, past=past,
+        )
+
+    @staticmethod
+    def _since(rows: DataFrame, since) -> DataFrame:
+        return rows.filter(F.col("timestamp") >= F.lit(since).cast("timestamp"))
+
+    def _validated(self, validate, raw: DataFrame, name: str) -> val.Validated:
+        if self.past is None:
+            return validate(raw, rules=self.rules, layout=self.layout)
+        out = validate(raw, rules=self.rules, layout=self.layout, earlier=self.past.frames[name])
+        out.reps = self._since(out.reps, self.past.since)
+        return out
+
+    def _deltas(self, reps: DataFrame, dataset: str, out: str) -> DataFrame:
+        """Changes of ``close`` in time order."""
+        if self.past is not None:
+            reps = reps.unionByName(self.past.closes(dataset))
+        d = cm.time_ordered_deltas(reps, "close", out=out)
+        if self.past is not None:
+            d = self._since(d, self.past.since)
+        return expand_copies(d).select("symbol", "timestamp", out)
+
     # raw feeds -----------------------------------------------------------
     @cached_property
     def spot_raw(self) -> DataFrame:
@@ -89,11 +119,11 @@ class FeedSet:
     # single-feed validation ------------------------------------------------
     @cached_property
     def spot_validated(self) -> val.Validated:
-        return val.validate_spot(self.spot_raw, rules=self.rules, layout=self.layout)
+        return self._validated(val.validate_spot, self.spot_raw, "carried_spot")
 
     @cached_property
     def futures_validated(self) -> val.Validated:
-        return val.validate_futures(self.futures_raw, rules=self.rules, layout=self.layout)
+        return self._validated(val.validate_futures, self.futures_raw, "carried_futures")
 
     @cached_property
     def options_validated(self) -> DataFrame:
@@ -112,23 +142,21 @@ class FeedSet:
 
     @cached_property
     def delta_o(self) -> DataFrame:
-        return cm.synthetic_delta_median(self.pairs)
+        if self.past is None:
+            return cm.synthetic_delta_median(self.pairs)
+        pairs = self.pairs.unionByName(self.past.frames["carried_pairs"])
+        return self._since(cm.synthetic_delta_median(pairs), self.past.since)
 
     @cached_property
     def spot_deltas(self) -> DataFrame:
-        reps = self.spot_validated.reps.select(
-            "symbol", "timestamp", "close", "src_file", "line_no", REP, WEIGHT
-        )
-        d = cm.time_ordered_deltas(reps, "close", out="delta_s")
-        return expand_copies(d).select("symbol", "timestamp", "delta_s")
+        reps = self.spot_validated.reps.select("symbol", "timestamp", "close", "src_file", "line_no", REP, WEIGHT)
+        return self._deltas(reps, "spot", "delta_s")
 
     @cached_property
     def futures_deltas(self) -> DataFrame:
-        reps = self.futures_validated.reps.select(
-            "symbol", "timestamp", "near_month_close", "src_file", "line_no", REP, WEIGHT
-        )
-        d = cm.time_ordered_deltas(reps, "near_month_close", out="delta_f")
-        return expand_copies(d).select("symbol", "timestamp", "delta_f")
+        close = F.col("near_month_close").alias("close")
+        reps = self.futures_validated.reps.select("symbol", "timestamp", close, "src_file", "line_no", REP, WEIGHT)
+        return self._deltas(reps, "futures", "delta_f")
 
     @cached_property
     def classified(self) -> DataFrame:

@@ -154,7 +154,10 @@ def snapshot_ids(options: DataFrame) -> DataFrame:
 def feed_snapshot_ids(fs: FeedSet) -> DataFrame:
     """The snapshot numbering of a feed set's options, built once per feed set."""
     if "_snapshot_ids" not in fs.__dict__:
-        fs.__dict__["_snapshot_ids"] = snapshot_ids(fs.options_validated)
+        ids = snapshot_ids(fs.options_validated)
+        if fs.past is not None:
+            ids = ids.withColumn("snapshot_id", F.col("snapshot_id") + F.lit(fs.past.snapshots))
+        fs.__dict__["_snapshot_ids"] = ids
     return fs.__dict__["_snapshot_ids"]
 
 
@@ -219,10 +222,14 @@ def undo_repairs(store: DataFrame, deleted: DataFrame) -> DataFrame:
     return untouched.unionByName(prices)
 
 
-def anomaly_report(spot: DataFrame, futures_wide: DataFrame, options: DataFrame) -> DataFrame:
-    """One row per flagged row and reported bit, across the three markets."""
+def anomaly_report(spot: DataFrame, futures: DataFrame, options: DataFrame) -> DataFrame:
+    """One row per flagged row and reported bit, across the three main stores.
+
+    Both legs of a futures bar carry its mask; it is reported once.
+    """
     parts = []
-    for name, df in (("spot", spot), ("futures", futures_wide), ("options", options)):
+    bars = futures.filter(F.col("contract_type") == "near")
+    for name, df in (("spot", spot), ("futures", bars), ("options", options)):
         flagged = df.filter(F.col("anomaly_code") > 0).select("symbol", "timestamp", "anomaly_code")
         parts.append(
             flagged.select(
@@ -283,23 +290,24 @@ def storage_range_problems(fs: FeedSet) -> DataFrame:
 
 
 def store_frames(fs: FeedSet, manifest: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Every store of one run, as lazy frames keyed by store name."""
-    spot = spot_store(fs)
-    fut = futures_store(fs)
-    opt = options_store(fs)
+    """The stores of one run that are made from its feeds, as lazy frames by name.
+
+    The quarantine stores and the report follow from the main stores (``QUARANTINED``, ``anomaly_report``).
+    """
     frames = {
-        "spot_store": spot,
-        "futures_store": fut,
-        "options_store": opt,
+        "spot_store": spot_store(fs),
+        "futures_store": futures_store(fs),
+        "options_store": options_store(fs),
         "vix_store": vix_store(fs),
         "flow_store": flow_store(fs),
-        "spot_quarantine": quarantine(spot),
-        "futures_quarantine": quarantine(fut),
-        "options_quarantine": quarantine(opt),
         "spot_repair_audit": spot_repair_audit(fs),
         "futures_repair_audit": futures_repair_audit(fs),
-        "anomaly_report": anomaly_report(spot, fs.futures_final, opt),
     }
     if manifest is not None:
         frames["file_manifest"] = manifest
     return frames
+
+
+REPORTED = ("spot_store", "futures_store", "options_store")
+QUARANTINED = dict(zip(("spot_quarantine", "futures_quarantine", "options_quarantine"), REPORTED, strict=True))
+UNDATED = ("flow_store", "file_manifest")  # small, and written whole by every run

@@ -3,172 +3,104 @@
 Layout under a warehouse root::
 
     runs/<run_id>/<store>/<partition dirs>/part-*.parquet
-    _commits/<run_id>/part-*.parquet      one row per (store, partition) live after the run
+    _commits/<time>-<run_id>.json         the folders that make up each store after the run
 
 A run writes every store into its own fresh folder; nothing of an earlier
 run is touched. Only when every store is written does the run append its
-commit record, listing for each store the partitions that make it up. Readers
-take the latest commit, so a half-written or failed run is never visible, a
-rerun replaces every store as a whole, and a partition missing from the new
-input disappears from the stores. Old run folders are left for the operator's
-retention policy; this code never deletes anything.
-
-An incremental run (``add_trade_dates``) recomputes the stores over the
-union of earlier and new rows, compares each partition's row digest with the
-committed one, writes only the partitions that changed or are new, and
-commits a list that points at the untouched partitions of earlier runs.
+commit. Readers take the latest one, so a half-written or failed run is never
+visible, a rerun replaces every store as a whole, and a partition missing from
+the new input disappears from the stores. Old run folders are left for the
+operator's retention policy; this code never deletes anything.
+
+A run also stores what the next trade dates need from the past (see
+``carried``): the last rows of every series, the last prices of every live option
+contract and the number of snapshots. ``add_trade_dates`` starts from that at the
+last trade date, which is computed again because its last rows had no successor
+yet. Earlier dates are neither read nor written; the commit refers to them where
+they are.
 """
 
 from __future__ import annotations
 
-import time
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from barsentry.plans import carried as ca
 from barsentry.plans import stores as st
+from barsentry.plans.commits import Commit, Part, latest_commit, latest_name, write_commit
 from barsentry.plans.feedset import FeedSet
 from barsentry.session import new_run_id
 
-COMMIT_SCHEMA = StructType(
-    [
-        StructField("run_id", StringType()),
-        StructField("committed_us", LongType()),
-        StructField("store", StringType()),
-        StructField("base", StringType()),
-        StructField("partition", StringType()),
-    ]
-)
-
 WRITE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
 WRITERS = 6  # stores written at once
+FILE_SECONDS = 300  # of one trade date that stay together in a file
 
 
 class StorageRangeError(ValueError):
     """A value does not fit the storage type of its column."""
 
 
-def _partition_dir(spec: st.StoreSpec) -> F.Column:
-    """Relative partition folder of each row, as Spark names it on write."""
-    if not spec.partition_by:
-        return F.lit("")
-    parts = []
-    for c in spec.partition_by:
-        v = F.coalesce(F.col(c).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
-        parts.append(F.concat(F.lit(f"{c}="), v))
-    return F.concat_ws("/", *parts)
-
-
 def write_store(df: DataFrame, spec: st.StoreSpec, path: str) -> None:
     """Write one store: partitioned, sorted within each file, zstd Parquet.
 
-    Rows are range-partitioned on (partition columns, sort columns) so a
-    large trade date is split over several tasks and files, each file sorted;
-    no single task writes a hot date alone.
+    Rows are dealt out by partition and time of day, so that several tasks write a
+    large trade date and each file covers few minutes.
     """
     out = st.conform(df, spec.schema)
-    writer_cols = list(spec.partition_by) + list(spec.sort_by)
+    writer_cols = [*spec.partition_by, *spec.sort_by]
     if writer_cols:
-        out = out.repartitionByRange(*writer_cols).sortWithinPartitions(*writer_cols)
+        time = F.floor(F.unix_seconds("timestamp") / FILE_SECONDS)
+        out = out.repartition(*spec.partition_by, time).sortWithinPartitions(*writer_cols)
     w = out.write.mode("errorifexists").options(**WRITE_OPTIONS)
     if spec.partition_by:
         w = w.partitionBy(*spec.partition_by)
     w.parquet(path)
 
 
-LISTING = "store string, base string, partition string"
+def _day(spec: st.StoreSpec) -> Column:
+    """The trade date of a store's rows."""
+    return F.col("trade_date") if "trade_date" in spec.schema.names else F.to_date("timestamp")
 
 
-def written_partitions(spark: SparkSession, spec: st.StoreSpec, base: str) -> list[str]:
-    """Partition folders of a written store, listed from the file system.
+class Stores:
+    """The stores of a warehouse as of one commit; all reads of a job that share it see the same run."""
 
-    Listing directories is metadata work on the driver; no data is read.
-    """
-    if not spec.partition_by:
-        return [""]
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(base)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-
-    def walk(path, rel: str, depth: int) -> None:
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if not status.isDirectory() or name.startswith(("_", ".")) or "=" not in name:
-                continue
-            sub = f"{rel}/{name}" if rel else name
-            if depth + 1 == len(spec.partition_by):
-                found.append(sub)
-            else:
-                walk(status.getPath(), sub, depth + 1)
-
-    walk(root, "", 0)
-    return sorted(found)
-
-
-def _listing(spark: SparkSession, rows: list[tuple[str, str, str]]) -> DataFrame:
-    return spark.createDataFrame(rows, LISTING)
-
-
-def _commit(spark: SparkSession, root: str, run_id: str, listing: DataFrame) -> None:
-    rows = listing.select(
-        F.lit(run_id).alias("run_id"),
-        F.lit(int(time.time() * 1_000_000)).cast("long").alias("committed_us"),
-        "store", "base", "partition",
-    )
-    rows.coalesce(1).write.mode("errorifexists").parquet(f"{root}/_commits/{run_id}")
-
-
-def latest_commit(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the newest commit under ``root``; raises if there is none."""
-    try:
-        commits = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True).parquet(f"{root}/_commits")
-    except AnalysisException as err:
-        raise FileNotFoundError(f"no committed warehouse run under {root}") from err
-    last = commits.agg(F.max_by("run_id", "committed_us").alias("run_id")).collect()
-    if not last or last[0]["run_id"] is None:
-        raise FileNotFoundError(f"no committed warehouse run under {root}")
-    return commits.filter(F.col("run_id") == last[0]["run_id"])
-
-
-def read_store(spark: SparkSession, root: str, name: str, listing: DataFrame | None = None) -> DataFrame:
-    """Read one store as of the latest commit, with its declared schema."""
-    spec = st.SPECS[name]
-    listing = latest_commit(spark, root) if listing is None else listing
-    # The commit listing holds one row per partition folder: small and bounded
-    # by the number of partitions, never by rows.
-    parts = listing.filter(F.col("store") == name).select("base", "partition").collect()
-    reader = spark.read.schema(spec.schema)
-    frames = []
-    by_base: dict[str, list[str]] = {}
-    for r in parts:
-        by_base.setdefault(r["base"], []).append(r["partition"])
-    for base, plist in sorted(by_base.items()):
-        if plist == [""]:
-            frames.append(reader.parquet(base))
-        else:
-            paths = [f"{base}/{p}" for p in sorted(plist)]
-            frames.append(reader.option("basePath", base).parquet(*paths))
-    if not frames:
-        return spark.createDataFrame([], spec.schema)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.select(*[f.name for f in spec.schema.fields])
-
-
-def register_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Register every store as a temp view of its name."""
-    listing = latest_commit(spark, root)
-    out = {}
-    for name in st.SPECS:
-        df = read_store(spark, root, name, listing)
-        df.createOrReplaceTempView(name)
-        out[name] = df
-    return out
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self.root = root
+        self.commit = latest_commit(spark, root)
+        self._frames: dict[str, DataFrame] = {}
+
+    def current(self) -> bool:
+        """Whether no newer run was committed."""
+        return latest_name(self._spark, self.root) == self.commit.name
+
+    def __getitem__(self, name: str) -> DataFrame:
+        """A store with its declared schema; its files are listed once."""
+        if name not in self._frames:
+            spec = st.SPECS.get(name) or ca.SPECS[name]
+            out = None
+            for part in self.commit.stores[name]:
+                rows = self._spark.read.schema(spec.schema).parquet(part.base)
+                if part.before:
+                    rows = rows.filter(_day(spec) < F.lit(dt.date.fromisoformat(part.before)))
+                out = rows if out is None else out.unionByName(rows)
+            self._frames[name] = out.select(*spec.schema.names)
+        return self._frames[name]
+
+    def register_views(self) -> None:
+        """Register every store as a temp view of its name."""
+        for name in st.SPECS:
+            if name in self.commit.stores:
+                self[name].createOrReplaceTempView(name)
+
+
+def read_store(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one store as of the latest commit."""
+    return Stores(spark, root)[name]
 
 
 def _range_problems(fs: FeedSet) -> int:
@@ -186,21 +118,25 @@ def _in_parallel(tasks: list, workers: int = WRITERS) -> list:
         return [f.result() for f in futures]
 
 
-def publish(
-    spark: SparkSession, root: str, frames: dict[str, DataFrame], run_id: str | None = None
-) -> str:
-    """Write every store of ``frames`` into a new run folder and commit it."""
-    run_id = run_id or new_run_id()
+def _spec(name: str) -> st.StoreSpec:
+    return st.SPECS.get(name) or ca.SPECS[name]
 
-    def one(name: str, df: DataFrame) -> list[tuple[str, str, str]]:
-        spec = st.SPECS[name]
-        base = f"{root}/runs/{run_id}/{name}"
-        write_store(df, spec, base)
-        return [(name, base, p) for p in written_partitions(spark, spec, base)]
 
-    parts = _in_parallel([lambda n=n, d=d: one(n, d) for n, d in frames.items()])
-    _commit(spark, root, run_id, _listing(spark, [r for p in parts for r in p]))
-    return run_id
+def _write_run(spark: SparkSession, base: str, frames: dict[str, DataFrame], kept: dict[str, DataFrame] | None = None) -> dict[str, str]:
+    """Write all stores of a run and return their folders.
+
+    Quarantine stores and the report are filtered from the main stores just
+    written, so each feed is computed once, whatever number of stores its rows go
+    to. ``kept`` are further rows of main stores that the report must cover.
+    """
+    paths = {name: f"{base}/{name}" for name in [*frames, *st.QUARANTINED, "anomaly_report"]}
+    _in_parallel([lambda n=n, d=d: write_store(d, _spec(n), paths[n]) for n, d in frames.items()])
+    main = {n: spark.read.schema(_spec(n).schema).parquet(paths[n]) for n in st.REPORTED}
+    derived = {name: st.quarantine(main[source]) for name, source in st.QUARANTINED.items()}
+    covered = [main[n].unionByName(kept[n]) if kept and n in kept else main[n] for n in st.REPORTED]
+    derived["anomaly_report"] = st.anomaly_report(*covered).coalesce(1)
+    _in_parallel([lambda n=n, d=d: write_store(d, _spec(n), paths[n]) for n, d in derived.items()])
+    return paths
 
 
 def shared_inputs(fs: FeedSet) -> None:
@@ -233,6 +169,18 @@ def _prepare(fs: FeedSet) -> None:
         raise StorageRangeError(f"{checked} values do not fit their storage types; nothing was written")
 
 
+def _reopening(fs: FeedSet) -> tuple[dt.date | None, int]:
+    """The last trade date of the feeds, and how many option snapshots lie before it."""
+    days = [v.reps.select(F.to_date("timestamp").alias("day")) for v in (fs.spot_validated, fs.futures_validated)]
+    ids = st.feed_snapshot_ids(fs).select(F.col("trade_date").alias("day"), "snapshot_id")
+    days = days[0].unionByName(days[1]).unionByName(ids, allowMissingColumns=True)
+    by_day = days.groupBy("day").agg(F.max("snapshot_id").alias("last")).orderBy(F.col("day").desc()).collect()
+    if not by_day:
+        return None, fs.past.snapshots if fs.past else 0
+    before = [r["last"] + 1 for r in by_day[1:] if r["last"] is not None]
+    return by_day[0]["day"], max(before, default=fs.past.snapshots if fs.past else 0)
+
+
 def ingest(
     spark: SparkSession,
     fs: FeedSet,
@@ -245,81 +193,71 @@ def ingest(
     Raises :class:`StorageRangeError` before writing anything when a value does
     not fit its storage type. Returns the run id.
     """
+    run_id = run_id or new_run_id()
     _prepare(fs)
-    frames = st.store_frames(fs, manifest)
-    return publish(spark, root, frames, run_id)
+    reopens, snapshots = _reopening(fs)
+    paths = _write_run(spark, f"{root}/runs/{run_id}", st.store_frames(fs, manifest) | ca.frames(fs, reopens))
+    stores = {name: [Part(path)] for name, path in paths.items()}
+    write_commit(spark, root, Commit(run_id, stores, reopens and reopens.isoformat(), snapshots))
+    return run_id
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rows per (store, dataset, trade_date) of the latest committed run, in one job."""
-    listing = latest_commit(spark, root)
-    parts = []
+    stores = Stores(spark, root)
+    out = None
     for name, spec in st.SPECS.items():
         if not spec.counted:
             continue
-        df = read_store(spark, root, name, listing)
-        parts.append(
-            df.select(
-                F.lit(spec.store).alias("store"), F.lit(spec.dataset).alias("dataset"),
-                F.col(spec.date_col).alias("trade_date"),
-            )
+        part = stores[name].select(
+            F.lit(spec.store).alias("store"), F.lit(spec.dataset).alias("dataset"), F.col(spec.date_col).alias("trade_date")
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        out = part if out is None else out.unionByName(part)
     return out.groupBy("store", "dataset", "trade_date").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _digests(df: DataFrame, spec: st.StoreSpec) -> DataFrame:
-    """Row count and an order-free hash sum of each partition's rows."""
-    cols = [F.col(f.name) for f in spec.schema.fields]
-    return df.groupBy(_partition_dir(spec).alias("partition")).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("_h")
-    )
+def _digest(df: DataFrame, spec: st.StoreSpec, day: dt.date) -> tuple:
+    """Row count and an order-free hash sum of a store's rows of one trade date."""
+    rows = st.conform(df, spec.schema).filter(_day(spec) == F.lit(day))
+    return tuple(rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*spec.schema.names).cast("decimal(38,0)"))).first())
 
 
 def add_trade_dates(
     spark: SparkSession,
-    fs_all: FeedSet,
+    fs: FeedSet,
     root: str,
     manifest: DataFrame | None = None,
     run_id: str | None = None,
 ) -> str:
-    """Bring the committed stores up to date with newly arrived rows.
+    """Bring the committed stores up to date with newly arrived trade dates.
 
-    ``fs_all`` holds the earlier rows and the new ones together. Partitions
-    whose rows are unchanged stay where they are; changed and new partitions
-    are written into this run's folder; the commit lists both.
+    Of the feeds ``fs``, only rows from the last committed trade date on are read;
+    they may hold earlier ones. The stores then equal those of a full run over all
+    rows. A store's partitions of the last committed date are replaced only if
+    their rows changed, those of earlier dates stay as they are. Rows of earlier
+    dates that arrive only now need a full run.
     """
     run_id = run_id or new_run_id()
-    _prepare(fs_all)
-    old_listing = latest_commit(spark, root)
-    frames = st.store_frames(fs_all, manifest)
-    listing = None
-    for name, df in frames.items():
-        spec = st.SPECS[name]
-        base = f"{root}/runs/{run_id}/{name}"
-        if not spec.partition_by:
-            write_store(df, spec, base)
-            part = _listing(spark, [(name, base, "")])
-        else:
-            new = st.conform(df, spec.schema).checkpoint()
-            old = read_store(spark, root, name, old_listing)
-            nd, od = _digests(new, spec), _digests(old, spec).withColumnsRenamed({"_n": "_on", "_h": "_oh"})
-            cmp = nd.join(od, ["partition"], "full_outer")
-            changed = cmp.filter(
-                F.col("_n").isNotNull() & (F.col("_on").isNull() | (F.col("_n") != F.col("_on"))
-                                           | ~F.col("_h").eqNullSafe(F.col("_oh")))
-            ).select("partition")
-            kept = cmp.filter(F.col("_n").isNotNull() & F.col("_on").isNotNull() & (F.col("_n") == F.col("_on"))
-                              & F.col("_h").eqNullSafe(F.col("_oh"))).select("partition")
-            tagged = new.withColumn("_p", _partition_dir(spec))
-            to_write = tagged.join(changed.withColumnRenamed("partition", "_p"), ["_p"], "left_semi").drop("_p")
-            write_store(to_write, spec, base)
-            fresh = changed.select(F.lit(name).alias("store"), F.lit(base).alias("base"), "partition")
-            old_parts = old_listing.filter(F.col("store") == name).select("store", "base", "partition")
-            carried = old_parts.join(kept, ["partition"], "left_semi").select("store", "base", "partition")
-            part = fresh.unionByName(carried)
-        listing = part if listing is None else listing.unionByName(part)
-    _commit(spark, root, run_id, listing)
+    before = Stores(spark, root)
+    if before.commit.reopens is None:
+        return ingest(spark, fs, root, manifest, run_id)
+    since = dt.date.fromisoformat(before.commit.reopens)
+    fs = fs.from_date(since, ca.Past(since, before.commit.snapshots, {name: before[name] for name in ca.SPECS}))
+    _prepare(fs)
+    reopens, snapshots = _reopening(fs)
+    frames = st.store_frames(fs, manifest)
+    dated = [n for n in frames if n not in st.UNDATED]
+    same = _in_parallel([lambda n=n: _digest(frames[n], _spec(n), since) == _digest(before[n], _spec(n), since) for n in dated])
+    unchanged = {n for n, equal in zip(dated, same, strict=True) if equal}
+    for name in unchanged:
+        frames[name] = frames[name].filter(F.col("trade_date") > F.lit(since))
+    kept = {n: before[n].filter(F.col("trade_date") == F.lit(since)) for n in unchanged}
+    paths = _write_run(spark, f"{root}/runs/{run_id}", frames | ca.frames(fs, reopens), kept)
+
+    stores = {name: [Part(path)] for name, path in paths.items()}
+    for name in [*dated, *st.QUARANTINED, "anomaly_report"]:
+        keeps = st.QUARANTINED.get(name, name) in unchanged
+        end = since + dt.timedelta(days=1) if keeps else since
+        stores[name] = [*(p.cut(end) for p in before.commit.stores[name]), *stores[name]]
+    write_commit(spark, root, Commit(run_id, stores, reopens and reopens.isoformat(), snapshots))
     return run_id

@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 
 from barsentry.plans import stores as st
 from barsentry.plans import warehouse as wh
+from barsentry.plans.commits import files_mark
 from barsentry.plans.feedset import FeedSet
 from barsentry.session import new_run_id, shared_dir
 from barsentry.sources.feeds import table_path
 from barsentry.sources.files import file_manifest as manifest_of
-from barsentry.sources.files import files_state
 
 INGESTED_TABLES = ("spot_bars", "futures_bars", "option_quotes", "vix_ticks", "flow_daily")
 
-_BUILT: dict[tuple[str, str, str], str] = {}
+_OPEN: dict[tuple[str, str, str], wh.Stores] = {}
 
 
 def warehouse_root(spark: SparkSession, folder: str, fresh: bool = False) -> str:
@@ -41,7 +41,7 @@ def ingested_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _key(spark: SparkSession, folder: str) -> tuple[str, str, str]:
     """What a built warehouse depends on: the session, the folder and the state of its feeds."""
-    state = files_state(spark, [table_path(folder, t) for t in INGESTED_TABLES])
+    state = files_mark(spark, [table_path(folder, t) for t in INGESTED_TABLES])
     return spark.sparkContext.applicationId, folder, state
 
 
@@ -50,19 +50,30 @@ def build(spark: SparkSession, folder: str, root: str) -> str:
     return wh.ingest(spark, fs, root, manifest=ingested_files(spark, folder))
 
 
-def ensure_warehouse(spark: SparkSession, folder: str) -> str:
-    """Root of a committed warehouse for ``folder``, built once while its feeds stay the same."""
-    key = _key(spark, folder)
-    if key not in _BUILT:
+def _opened(spark: SparkSession, folder: str, root: str) -> wh.Stores:
+    """Make a warehouse this session's warehouse of the folder, with its stores as views."""
+    stores = wh.Stores(spark, root)
+    stores.register_views()
+    _OPEN[_key(spark, folder)] = stores
+    return stores
+
+
+def stores_of(spark: SparkSession, folder: str) -> wh.Stores:
+    """The published stores of ``folder``, built once while its feeds stay the same.
+
+    A job that reads several stores from the result sees one run. Opening them
+    again takes file-system calls only, no Spark job.
+    """
+    stores = _OPEN.get(_key(spark, folder))
+    if stores is None:
         root = warehouse_root(spark, folder)
         build(spark, folder, root)
-        wh.register_views(spark, root)
-        _BUILT[key] = root
-    return _BUILT[key]
+        return _opened(spark, folder, root)
+    return stores if stores.current() else _opened(spark, folder, stores.root)
 
 
 def published(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return wh.read_store(spark, ensure_warehouse(spark, folder), name)
+    return stores_of(spark, folder)[name]
 
 
 def ingest_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,16 +84,15 @@ def ingest_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = warehouse_root(spark, folder, fresh=True)
     build(spark, folder, root)
-    wh.register_views(spark, root)
-    _BUILT[_key(spark, folder)] = root
+    _opened(spark, folder, root)
     return wh.run_summary(spark, root)
 
 
 def warehouse_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Rerun the ingestion over an existing warehouse; the new run replaces every store."""
-    root = ensure_warehouse(spark, folder)
+    root = stores_of(spark, folder).root
     build(spark, folder, root)
-    wh.register_views(spark, root)
+    _opened(spark, folder, root)
     return wh.run_summary(spark, root)
 
 
@@ -131,7 +141,7 @@ def futures_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def repair_undo(spark: SparkSession, folder: str) -> DataFrame:
     """The spot and futures stores with every repair reversed from the deleted-values stores."""
-    stores = {n: published(spark, folder, n) for n in ("spot_store", "spot_repair_audit", "futures_store", "futures_repair_audit")}
+    stores = stores_of(spark, folder)
     spot = st.undo_repairs(stores["spot_store"], stores["spot_repair_audit"]).withColumns(
         {"dataset": F.lit("spot"), "contract_type": F.lit(None).cast("string"), "expiry": F.lit(None).cast("date")}
     )

@@ -5,6 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from barsentry.plans import carried as ca
+from barsentry.plans import lookup_jobs
+from barsentry.plans import stores as st
 from barsentry.plans import warehouse as wh
 from barsentry.plans.feedset import FeedSet
 
@@ -64,15 +67,36 @@ def test_value_outside_storage_range_stops_before_writing(spark, sf0001, scratch
         wh.latest_commit(spark, root)
 
 
-def test_added_dates_equal_a_full_rebuild(spark, sf0001, scratch_dir):
-    full = FeedSet(spark, sf0001)
+def test_added_dates_equal_a_full_rebuild(spark, sf001, scratch_dir):
+    full = FeedSet(spark, sf001)
     days = sorted(r[0] for r in full.spot_raw.select(F.to_date("timestamp")).distinct().collect())
-    cut = days[-1]
     inc_root, full_root = f"{scratch_dir}/inc", f"{scratch_dir}/full"
-    wh.ingest(spark, FeedSet.from_frames(spark, _frames(full, keep_day=lambda c: c < F.lit(cut))), inc_root)
-    wh.add_trade_dates(spark, FeedSet(spark, sf0001), inc_root)
-    wh.ingest(spark, FeedSet(spark, sf0001), full_root)
-    for name in ("spot_store", "futures_store", "options_store", "anomaly_report", "spot_repair_audit"):
-        a = wh.read_store(spark, inc_root, name)
-        b = wh.read_store(spark, full_root, name)
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    until = lambda day: FeedSet.from_frames(spark, _frames(full, keep_day=lambda c: c < F.lit(day)))
+    wh.ingest(spark, until(days[-3]), inc_root)
+    first = wh.Stores(spark, inc_root)
+    wh.add_trade_dates(spark, until(days[-2]), inc_root)
+    # rows before the last committed date are not needed again
+    late = _frames(full, keep_day=lambda c: c >= F.lit(days[-3]))
+    late["flows"] = full.flows
+    wh.add_trade_dates(spark, FeedSet.from_frames(spark, late), inc_root)
+    wh.ingest(spark, FeedSet(spark, sf001), full_root)
+    inc, whole = wh.Stores(spark, inc_root), wh.Stores(spark, full_root)
+    for name in st.SPECS:
+        if name != "file_manifest":
+            a, b = inc[name], whole[name]
+            assert a.count() > 0 or name.endswith("quarantine")
+            assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    assert inc.commit.snapshots == whole.commit.snapshots and inc.commit.reopens == whole.commit.reopens
+    for name in ca.SPECS:
+        assert _rows(inc[name]) == _rows(whole[name]), name
+    # untouched dates stay in the folders of the first run
+    assert inc.commit.stores["spot_store"][0].base == first.commit.stores["spot_store"][0].base
+    assert inc.commit.stores["spot_store"][0].before >= days[-4].isoformat()
+
+
+def test_opening_stores_again_runs_no_job(spark, sf0001):
+    lookup_jobs.price_lookup(spark, sf0001)
+    spark.sparkContext.setJobGroup("reopen", "open the stores again")
+    answers = lookup_jobs.price_lookup(spark, sf0001)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("reopen")
+    assert answers.count() > 0
