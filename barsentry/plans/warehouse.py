@@ -32,11 +32,10 @@ from barsentry.plans import carried as ca
 from barsentry.plans import stores as st
 from barsentry.plans.commits import Commit, Part, latest_commit, latest_name, write_commit
 from barsentry.plans.feedset import FeedSet
-from barsentry.session import new_run_id
+from barsentry.session import new_run_id, stored
 
 WRITE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
 WRITERS = 6  # stores written at once
-FILE_SECONDS = 300  # of one trade date that stay together in a file
 
 
 class StorageRangeError(ValueError):
@@ -46,14 +45,15 @@ class StorageRangeError(ValueError):
 def write_store(df: DataFrame, spec: st.StoreSpec, path: str) -> None:
     """Write one store: partitioned, sorted within each file, zstd Parquet.
 
-    Rows are dealt out by partition and time of day, so that several tasks write a
-    large trade date and each file covers few minutes.
+    Each partition goes to one task; adaptive execution splits those that are
+    large and joins small ones, so files come out at a useful size.
     """
     out = st.conform(df, spec.schema)
     writer_cols = [*spec.partition_by, *spec.sort_by]
+    if spec.partition_by:
+        out = out.hint("rebalance", *spec.partition_by)
     if writer_cols:
-        time = F.floor(F.unix_seconds("timestamp") / FILE_SECONDS)
-        out = out.repartition(*spec.partition_by, time).sortWithinPartitions(*writer_cols)
+        out = out.sortWithinPartitions(*writer_cols)
     w = out.write.mode("errorifexists").options(**WRITE_OPTIONS)
     if spec.partition_by:
         w = w.partitionBy(*spec.partition_by)
@@ -140,26 +140,22 @@ def _write_run(spark: SparkSession, base: str, frames: dict[str, DataFrame], kep
 
 
 def shared_inputs(fs: FeedSet) -> None:
-    """Checkpoint the validated series every store reads, so each is computed once.
+    """Store what several stores or checks are made from, so that each is computed once.
 
-    Checkpoints go to the cluster's shared checkpoint folder and cut the
-    lineage, so a lost executor recomputes from them, not from the raw feeds.
+    Option rows themselves are a narrow projection of the feed and are not stored
+    again. The snapshot numbers and call-put pairs depend on options only, so they
+    are computed while spot and futures are validated.
     """
-    spot, fut, ids, delta_o = _in_parallel([
-        lambda: fs.spot_validated.reps.checkpoint(),
-        lambda: fs.futures_validated.reps.checkpoint(),
-        lambda: st.feed_snapshot_ids(fs).checkpoint(),
-        lambda: fs.delta_o.checkpoint(),
+    spot, fut, ids, pairs = _in_parallel([
+        lambda: stored(fs.spot_validated.reps),
+        lambda: stored(fs.futures_validated.reps),
+        lambda: stored(st.feed_snapshot_ids(fs)),
+        lambda: stored(fs.pairs),
     ])
     fs.spot_validated.reps, fs.futures_validated.reps = spot, fut
     fs.__dict__["_snapshot_ids"] = ids
-    fs.__dict__["delta_o"] = delta_o
-    # Option rows are a narrow projection of durable Parquet; recomputing them is
-    # cheaper than writing a checkpoint. The snapshot numbering and the synthetic
-    # deltas (one row per snapshot each) depend on options only, so they are
-    # computed while spot and futures are validated. The small cross-check
-    # result feeds several stores, so it is checkpointed too.
-    fs.__dict__["triangulation"] = fs.triangulation.checkpoint()
+    fs.__dict__["pairs"] = pairs
+    fs.__dict__["triangulation"] = stored(fs.triangulation)
 
 
 def _prepare(fs: FeedSet) -> None:

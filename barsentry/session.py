@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: exchange wall-clock times are read and written
 # as UTC instants, and Parquet timestamps are stored as plain microseconds so
@@ -53,3 +53,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_id() -> str:
     """A fresh identifier for one run's output folder."""
     return uuid.uuid4().hex[:16]
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute a frame once into a table in the shared folder and read it from there.
+
+    Later steps read only the columns they need, also after an executor is lost.
+    """
+    path = f"{shared_dir(df.sparkSession)}/tables/{new_run_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
