@@ -76,6 +76,7 @@ SPOT_DELETED = _st(*[(f.name, f.dataType) for f in SPOT_STORE.fields if f.name !
                    ("deleted_reason", StringType()), ("trade_date", DateType()))
 FUTURES_DELETED = _st(*[(f.name, f.dataType) for f in FUTURES_STORE.fields if f.name != "trade_date"],
                       ("deleted_reason", StringType()), ("trade_date", DateType()))
+SNAPSHOTS = _st(("symbol", StringType()), ("timestamp", TimestampType()), ("trade_date", DateType()))
 REPORT = _st(
     ("symbol", StringType()), ("timestamp", TimestampType()), ("source_table", StringType()),
     ("anomaly_type", StringType()), ("anomaly_code", IntegerType()),
@@ -99,6 +100,7 @@ SPECS: dict[str, StoreSpec] = {
         StoreSpec("spot_repair_audit", "deleted", "spot", SPOT_DELETED, ("trade_date",), ("timestamp",)),
         StoreSpec("futures_repair_audit", "deleted", "futures", FUTURES_DELETED, ("contract_type", "trade_date"),
                   ("timestamp",)),
+        StoreSpec("option_snapshots", "index", "options", SNAPSHOTS, ("trade_date",), ("symbol", "timestamp"), counted=False),
         StoreSpec("anomaly_report", "report", "all", REPORT, counted=False, date_col=None),
         StoreSpec("file_manifest", "manifest", "files", MANIFEST, counted=False, date_col=None),
     ]
@@ -302,6 +304,7 @@ def store_frames(fs: FeedSet, manifest: DataFrame | None = None) -> dict[str, Da
         "flow_store": flow_store(fs),
         "spot_repair_audit": spot_repair_audit(fs),
         "futures_repair_audit": futures_repair_audit(fs),
+        "option_snapshots": feed_snapshot_ids(fs).select(*SNAPSHOTS.names).distinct(),
     }
     if manifest is not None:
         frames["file_manifest"] = manifest

@@ -163,3 +163,34 @@ def anomaly_counts(spark: SparkSession, folder: str) -> DataFrame:
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Each ingested file with its SHA-256 digest."""
     return published(spark, folder, "file_manifest")
+
+
+def delivery_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored spot and futures rows of earlier dates that the newest day's files change.
+
+    The stores are made with and without those files; rows whose number of copies
+    differs are listed, ``added`` or ``removed``.
+    """
+    after = FeedSet(spark, folder)
+    day = F.regexp_extract("src_file", r"([^/]*?)(\.csv)?$", 1).try_cast("date")
+    days = after.spot_raw.select(day.alias("day")).unionByName(after.futures_raw.select(day.alias("day")))
+    newest = days.agg(F.max("day")).first()[0]
+    older = ~day.eqNullSafe(F.lit(newest))
+    before = FeedSet.from_frames(spark, {
+        "spot_raw": after.spot_raw.filter(older), "futures_raw": after.futures_raw.filter(older),
+        "options_raw": after.options_raw, "vix": after.vix,
+    })
+    columns = ["dataset", *st.FUTURES_STORE.names]
+    out = None
+    for fs, copies in ((after, 1), (before, -1)):
+        wh.shared_inputs(fs)
+        spot = st.spot_store(fs).withColumns({
+            "dataset": F.lit("spot"), "contract_type": F.lit(None).cast("string"), "expiry": F.lit(None).cast("date"),
+        })
+        rows = spot.select(*columns).unionByName(st.futures_store(fs).withColumn("dataset", F.lit("futures")).select(*columns))
+        rows = rows.filter(F.col("trade_date") < F.lit(newest)).withColumn("copies", F.lit(copies))
+        out = rows if out is None else out.unionByName(rows)
+    changed = out.groupBy(*columns).agg(F.sum("copies").alias("copies")).filter("copies != 0")
+    change = F.when(F.col("copies") > 0, "added").otherwise("removed").alias("change")
+    place = ["dataset", "symbol", "timestamp", "contract_type", "expiry"]
+    return changed.select(change, *place, *[c for c in columns if c not in place], F.abs("copies").alias("n"))
