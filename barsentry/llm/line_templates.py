@@ -3,10 +3,12 @@
 Lines are sorted into a tree of fixed depth: first by their number of words,
 then by their leading words. Within a leaf, lines that agree on most words form
 a template; the words in which they differ are its variable fields, as are
-words with digits. A template that recurs across documents is boilerplate. Its
-lines are dropped from every document but the one with the smallest id. Short
-lines can agree by chance and need several documents for that; a long passage
-is a repeat as soon as a second document has it.
+words with digits. A template that recurs across documents is boilerplate, if its
+fixed words say something: where numbers or names make up the line, as in tables,
+lists of quantities and code, the fields are the content and the line stays. The
+lines of boilerplate are dropped from every document but the one with the smallest
+id. Short lines can agree by chance and need several documents for that; a long
+passage is a repeat as soon as a second document has it.
 """
 
 from __future__ import annotations
@@ -26,20 +28,36 @@ from barsentry.llm.batches import bounded_batches, durable, id_and_text, rows_to
 LEADING_WORDS = 3
 SIMILARITY = 0.8
 MIN_DOCUMENTS = 5
+FIXED_WORDS = 4  # with a letter, that boilerplate has at least
 LONG_WORDS = 50  # a template of more words recurs from two documents on
 HELD_BYTES = 64 << 20  # of distinct lines that a task joins before it passes them on
 
 FIELD = b"<*>"
 _DIGIT = re.compile(rb"[0-9]")
+_LETTER = re.compile(rb"[A-Za-z\x80-\xff]")
+
+
+def says_something(words: list[bytes]) -> bool:
+    """Whether enough fixed words have a letter."""
+    return sum(w != FIELD and _LETTER.search(w) is not None for w in words) >= FIXED_WORDS
 
 
 def parse_line(line: bytes) -> tuple[bytes, bytes, bytes] | None:
-    """A line's leaf in the tree, its digest and its words with fields masked; None for blank lines."""
+    """A line's leaf in the tree, its digest and its words with fields masked.
+
+    Words with digits are fields, unless they are so many that they are what the
+    line says; they then count by their value. None for lines with too few telling
+    words to be boilerplate, blank ones included.
+    """
     words = line.split()
-    if not words:
+    if len(words) < FIXED_WORDS:
         return None
     if _DIGIT.search(line):
-        words = [FIELD if _DIGIT.search(w) else w for w in words]
+        masked = [FIELD if _DIGIT.search(w) else w for w in words]
+        if masked.count(FIELD) <= (1 - SIMILARITY) * len(words):
+            words = masked
+    if not says_something(words):
+        return None
     masked = b" ".join(words)
     leaf = b"%d %s" % (len(words), b" ".join(words[:LEADING_WORDS]))
     return hashlib.blake2b(leaf, digest_size=12).digest(), hashlib.blake2b(masked, digest_size=16).digest(), masked
@@ -68,26 +86,50 @@ def _gather(batches: Iterable[pa.RecordBatch], first: int) -> Iterator[tuple]:
 
 
 class Leaf:
-    """The templates of one leaf. All of its lines have the same number of words."""
+    """The templates of one leaf. All of its lines have the same number of words.
+
+    A line joins the first template that agrees with it on enough words. If it may
+    differ in m words, cutting the words into m + 1 blocks leaves at least one block
+    without a difference, so only templates that share a block are compared. The
+    leading words are the same in the whole leaf and in no block.
+    """
 
     def __init__(self, similarity: float):
         self._similarity = similarity
         self._known: dict[bytes, int] = {}
+        self._sharing: dict[tuple[int, bytes], list[int]] = {}
         self.templates: list[list[bytes]] = []
 
+    def _blocks(self, words: list[bytes]) -> list[tuple[int, bytes]]:
+        least = next(n for n in range(len(words) + 1) if n >= self._similarity * len(words))
+        rest = words[LEADING_WORDS:]
+        parts = len(words) - least + 1
+        if parts > len(rest):
+            return [(0, b"")]
+        cuts = [len(rest) * i // parts for i in range(parts + 1)]
+        return [(i, b" ".join(rest[cuts[i] : cuts[i + 1]])) for i in range(parts)]
+
     def add(self, digest: bytes, masked: bytes) -> int:
         """The number of the template a line belongs to."""
         if digest in self._known:
             return self._known[digest]
         words = masked.split(b" ")
-        for number, template in enumerate(self.templates):
+        blocks = self._blocks(words)
+        for number in sorted({n for b in blocks for n in self._sharing.get(b, ())}):
+            template = self.templates[number]
             same = sum(a == b for a, b in zip(words, template, strict=True))
             if same >= self._similarity * len(words):
-                self.templates[number] = [a if a == b else FIELD for a, b in zip(words, template, strict=True)]
+                joined = [a if a == b else FIELD for a, b in zip(words, template, strict=True)]
+                if joined != template:
+                    self.templates[number] = joined
+                    for block in set(self._blocks(joined)) - set(self._blocks(template)):
+                        self._sharing.setdefault(block, []).append(number)
                 break
         else:
             number = len(self.templates)
             self.templates.append(words)
+            for block in blocks:
+                self._sharing.setdefault(block, []).append(number)
         self._known[digest] = number
         return number
 
@@ -126,6 +168,9 @@ def recurring_lines(
                     if number in recurring:
                         yield line
                         continue
+                    if not says_something(tree.templates[number]):  # and never will, as words only turn into fields
+                        waiting.pop(number, None)
+                        continue
                     # a template's lines wait until enough documents have it
                     held, documents = waiting.setdefault(number, ([], set()))
                     held.append(line)
