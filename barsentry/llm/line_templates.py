@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
-from itertools import count
+from itertools import count, islice
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -34,12 +34,14 @@ HELD_BYTES = 64 << 20  # of distinct lines that a task joins before it passes th
 
 FIELD = b"<*>"
 _DIGIT = re.compile(rb"[0-9]")
+_DIGIT_WORD = re.compile(rb"(?<![^ ])[^ 0-9]*+[0-9][^ ]*")
 _LETTER = re.compile(rb"[A-Za-z\x80-\xff]")
 
 
 def says_something(words: list[bytes]) -> bool:
     """Whether enough fixed words have a letter."""
-    return sum(w != FIELD and _LETTER.search(w) is not None for w in words) >= FIXED_WORDS
+    telling = (w for w in words if w != FIELD and _LETTER.search(w))
+    return next(islice(telling, FIXED_WORDS - 1, None), None) is not None
 
 
 def parse_line(line: bytes) -> tuple[bytes, bytes, bytes] | None:
@@ -52,13 +54,14 @@ def parse_line(line: bytes) -> tuple[bytes, bytes, bytes] | None:
     words = line.split()
     if len(words) < FIXED_WORDS:
         return None
+    masked = b" ".join(words)
     if _DIGIT.search(line):
-        masked = [FIELD if _DIGIT.search(w) else w for w in words]
-        if masked.count(FIELD) <= (1 - SIMILARITY) * len(words):
-            words = masked
+        with_fields, fields = _DIGIT_WORD.subn(FIELD, masked)
+        if fields <= (1 - SIMILARITY) * len(words):
+            masked = with_fields
+            words = masked.split(b" ")
     if not says_something(words):
         return None
-    masked = b" ".join(words)
     leaf = b"%d %s" % (len(words), b" ".join(words[:LEADING_WORDS]))
     return hashlib.blake2b(leaf, digest_size=12).digest(), hashlib.blake2b(masked, digest_size=16).digest(), masked
 
@@ -91,9 +94,12 @@ class Leaf:
     A line joins the first template that agrees with it on enough words. If it may
     differ in m words, cutting the words into m + 1 blocks leaves at least one block
     without a difference, so only templates that share a block are compared. The
-    leading words are the same in the whole leaf and in no block.
+    leading words are the same in the whole leaf and in no block. A leaf with few
+    templates needs no blocks.
     """
 
+    FEW = 16
+
     def __init__(self, similarity: float):
         self._similarity = similarity
         self._known: dict[bytes, int] = {}
@@ -109,27 +115,37 @@ class Leaf:
         cuts = [len(rest) * i // parts for i in range(parts + 1)]
         return [(i, b" ".join(rest[cuts[i] : cuts[i + 1]])) for i in range(parts)]
 
+    def _index(self, number: int, blocks: Iterable[tuple[int, bytes]]) -> None:
+        for block in blocks:
+            self._sharing.setdefault(block, []).append(number)
+
     def add(self, digest: bytes, masked: bytes) -> int:
         """The number of the template a line belongs to."""
         if digest in self._known:
             return self._known[digest]
         words = masked.split(b" ")
-        blocks = self._blocks(words)
-        for number in sorted({n for b in blocks for n in self._sharing.get(b, ())}):
+        if len(self.templates) < self.FEW:
+            candidates, blocks = range(len(self.templates)), []
+        else:
+            if not self._sharing:
+                for number, template in enumerate(self.templates):
+                    self._index(number, self._blocks(template))
+            blocks = self._blocks(words)
+            candidates = sorted({n for b in blocks for n in self._sharing.get(b, ())})
+        for number in candidates:
             template = self.templates[number]
             same = sum(a == b for a, b in zip(words, template, strict=True))
             if same >= self._similarity * len(words):
                 joined = [a if a == b else FIELD for a, b in zip(words, template, strict=True)]
                 if joined != template:
                     self.templates[number] = joined
-                    for block in set(self._blocks(joined)) - set(self._blocks(template)):
-                        self._sharing.setdefault(block, []).append(number)
+                    if self._sharing:
+                        self._index(number, set(self._blocks(joined)) - set(self._blocks(template)))
                 break
         else:
             number = len(self.templates)
             self.templates.append(words)
-            for block in blocks:
-                self._sharing.setdefault(block, []).append(number)
+            self._index(number, blocks)
         self._known[digest] = number
         return number
 
