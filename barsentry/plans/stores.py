@@ -284,9 +284,9 @@ def storage_range_problems(fs: FeedSet) -> DataFrame:
 
     s = fs.spot_raw.agg(out_of_range("volume").alias("n"))
     f = fs.futures_raw.agg((out_of_range("near_month_volume") + out_of_range("mid_month_volume")).alias("n"))
-    counts = out_of_range("volume") + out_of_range("oi")
+    counts = out_of_range("volume") + out_of_range("oi") + F.count_if(F.col("strike") > UINT32_MAX)
     if not fs.option_rules.invalid_contracts:  # else such rows are stored with their finding
-        counts += out_of_range("strike") + F.count_if(~F.coalesce(F.col("side").isin("CE", "PE"), F.lit(False)))
+        counts += F.count_if(F.col("strike") < 0) + F.count_if(~F.coalesce(F.col("side").isin("CE", "PE"), F.lit(False)))
     o = fs.options_raw.agg(counts.alias("n"))
     return s.unionByName(f).unionByName(o).agg(F.sum("n").alias("bad"))
 

@@ -14,22 +14,25 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsentry.functions import flags
 from barsentry.plans import stores as st
 from barsentry.plans import warehouse as wh
 from barsentry.plans.commits import files_mark
-from barsentry.plans.feedset import FeedSet
+from barsentry.plans.feedset import FeedSet, OptionRules
 from barsentry.session import new_run_id, shared_dir
 from barsentry.sources.feeds import table_path
 from barsentry.sources.files import file_manifest as manifest_of
 
 INGESTED_TABLES = ("spot_bars", "futures_bars", "option_quotes", "vix_ticks", "flow_daily")
 
-_OPEN: dict[tuple[str, str, str], wh.Stores] = {}
+_OPEN: dict[tuple, wh.Stores] = {}
+DEFAULT = OptionRules()
 
 
-def warehouse_root(spark: SparkSession, folder: str, fresh: bool = False) -> str:
-    """This session's warehouse folder for the feeds of ``folder``."""
-    digest = hashlib.sha1(folder.encode()).hexdigest()[:12]
+def warehouse_root(spark: SparkSession, folder: str, fresh: bool = False, rules: OptionRules = DEFAULT) -> str:
+    """This session's warehouse folder for the feeds of ``folder``; option rules that are on have one of their own."""
+    made_from = folder if rules == DEFAULT else f"{folder} {rules}"
+    digest = hashlib.sha1(made_from.encode()).hexdigest()[:12]
     app = spark.sparkContext.applicationId
     suffix = f"-{new_run_id()}" if fresh else ""
     return f"{shared_dir(spark)}/warehouse/{app}/{digest}{suffix}"
@@ -39,37 +42,38 @@ def ingested_files(spark: SparkSession, folder: str) -> DataFrame:
     return manifest_of(spark, [table_path(folder, t) for t in INGESTED_TABLES])
 
 
-def _key(spark: SparkSession, folder: str) -> tuple[str, str, str]:
-    """What a built warehouse depends on: the session, the folder and the state of its feeds."""
+def _key(spark: SparkSession, folder: str, rules: OptionRules = DEFAULT) -> tuple:
+    """What a built warehouse depends on: the session, the folder, the state of its feeds and the rules."""
     state = files_mark(spark, [table_path(folder, t) for t in INGESTED_TABLES])
-    return spark.sparkContext.applicationId, folder, state
+    return spark.sparkContext.applicationId, folder, state, rules
 
 
-def build(spark: SparkSession, folder: str, root: str) -> str:
-    fs = FeedSet(spark, folder)
+def build(spark: SparkSession, folder: str, root: str, rules: OptionRules = DEFAULT) -> str:
+    fs = FeedSet(spark, folder, option_rules=rules)
     return wh.ingest(spark, fs, root, manifest=ingested_files(spark, folder))
 
 
-def _opened(spark: SparkSession, folder: str, root: str) -> wh.Stores:
-    """Make a warehouse this session's warehouse of the folder, with its stores as views."""
+def _opened(spark: SparkSession, folder: str, root: str, rules: OptionRules = DEFAULT) -> wh.Stores:
+    """Make a warehouse this session's warehouse of the folder; with the default rules, its stores become views."""
     stores = wh.Stores(spark, root)
-    stores.register_views()
-    _OPEN[_key(spark, folder)] = stores
+    if rules == DEFAULT:
+        stores.register_views()
+    _OPEN[_key(spark, folder, rules)] = stores
     return stores
 
 
-def stores_of(spark: SparkSession, folder: str) -> wh.Stores:
+def stores_of(spark: SparkSession, folder: str, rules: OptionRules = DEFAULT) -> wh.Stores:
     """The published stores of ``folder``, built once while its feeds stay the same.
 
     A job that reads several stores from the result sees one run. Opening them
     again takes file-system calls only, no Spark job.
     """
-    stores = _OPEN.get(_key(spark, folder))
+    stores = _OPEN.get(_key(spark, folder, rules))
     if stores is None:
-        root = warehouse_root(spark, folder)
-        build(spark, folder, root)
-        return _opened(spark, folder, root)
-    return stores if stores.current() else _opened(spark, folder, stores.root)
+        root = warehouse_root(spark, folder, rules=rules)
+        build(spark, folder, root, rules)
+        return _opened(spark, folder, root, rules)
+    return stores if stores.current() else _opened(spark, folder, stores.root, rules)
 
 
 def published(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -194,3 +198,24 @@ def delivery_restatements(spark: SparkSession, folder: str) -> DataFrame:
     change = F.when(F.col("copies") > 0, "added").otherwise("removed").alias("change")
     place = ["dataset", "symbol", "timestamp", "contract_type", "expiry"]
     return changed.select(change, *place, *[c for c in columns if c not in place], F.abs("copies").alias("n"))
+
+
+def _flagged_options(spark: SparkSession, folder: str, bit: int, **rules: bool) -> DataFrame:
+    """Rows with one bit from the quarantine of a warehouse that was ingested with the rule on."""
+    stores = stores_of(spark, folder, OptionRules(**rules))
+    return stores["options_quarantine"].filter(F.col("anomaly_code").bitwiseAND(F.lit(bit)) != 0)
+
+
+def invalid_contract_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored option rows that name no valid contract, with that rule switched on."""
+    return _flagged_options(spark, folder, flags.INVALID_CONTRACT, invalid_contracts=True)
+
+
+def incomplete_chain_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored option rows of strikes without exactly one call and put row, with that rule switched on."""
+    return _flagged_options(spark, folder, flags.INVALID_CONTRACT, incomplete_chains=True)
+
+
+def parity_options_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored option rows whose prices break parity while spot and futures agree, with that rule switched on."""
+    return _flagged_options(spark, folder, flags.PARITY_OPTIONS, parity_outliers=True)

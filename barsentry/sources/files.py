@@ -108,10 +108,3 @@ def _piecewise_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                     digest.update(piece)
             digests.append(digest.hexdigest())
         yield pa.RecordBatch.from_arrays([batch["path"], pa.array(digests, pa.string())], names=["path", "sha256"])
-
-
-def files_state(spark: SparkSession, paths: Sequence[str]) -> str:
-    """A short text that changes when files under ``paths`` are added, removed or rewritten."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
-    return "-".join(str(v) for v in files.agg(F.count(F.lit(1)), F.sum(one)).first())

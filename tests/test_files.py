@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from barsentry.plans.commits import files_mark
 from barsentry.sources import files
 
 SCHEMA = StructType([
@@ -46,7 +47,7 @@ def test_large_files_are_read_in_pieces(spark, scratch_dir):
 
 def test_state_follows_changes(spark, scratch_dir):
     _write(scratch_dir, "a.csv", "x")
-    before = files.files_state(spark, [scratch_dir])
-    assert before == files.files_state(spark, [scratch_dir])
+    before = files_mark(spark, [scratch_dir])
+    assert before == files_mark(spark, [scratch_dir])
     _write(scratch_dir, "b.csv", "y")
-    assert files.files_state(spark, [scratch_dir]) != before
+    assert files_mark(spark, [scratch_dir]) != before
