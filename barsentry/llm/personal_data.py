@@ -121,6 +121,7 @@ def find_spans(text: str) -> list[Span]:
     """
     spans: list[Span] = []
     digits = _DIGIT.search(text) is not None
+    covered = bytearray(len(text) if digits else 0)  # characters of the finds so far
     for name, kind in KINDS.items():
         if name == "email":
             matches = _emails(text)
@@ -134,8 +135,10 @@ def find_spans(text: str) -> list[Span]:
             start, end = m.span()
             near = text[max(0, start - CONTEXT_CHARS) : start] + "\n" + text[end : end + CONTEXT_CHARS]
             score = min(1.0, kind.score + CONTEXT_BONUS * (kind.context.search(near) is not None))
-            if kind.certain or (score >= NEEDED_SCORE and not any(s.start < end and start < s.end for s in spans)):
+            if kind.certain or (score >= NEEDED_SCORE and covered.find(1, start, end) < 0):
                 spans.append(Span(name, start, end, score))
+                if digits:
+                    covered[start:end] = b"\1" * (end - start)
     return spans
 
 
