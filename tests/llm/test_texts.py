@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import time
 
 import corpus_pipeline
 from barsentry.llm import page_text, personal_data, quality
@@ -12,8 +14,7 @@ def test_article_without_the_rest_of_the_page():
     page = """<html><head><title>T</title><script>var t="</p>";</script></head><body class="has-sidebar"><header>Site</header>
     <nav><ul><li>Home</ul></nav><div class="cookie-notice">Accept</div><article><h1>Head &amp; line</h1><p>One <b>two<br>
     three<p>Four<form>Search</form><section id=comments><p>First!</section><p>Five</article><footer>&copy;</footer>"""
-    lines = page_text.page_lines(page)
-    assert page_text.main_text(lines, [hash(t) for _, t in lines], []) == "Head & line\nOne two three\nFour\nFive"
+    assert page_text.main_text(page_text.read_source("h", page)) == "Head & line\nOne two three\nFour\nFive"
 
 
 def test_lines_shared_with_the_next_page_go(spark):
@@ -38,9 +39,55 @@ def test_page_text_does_not_depend_on_the_number_of_ranges(spark):
         assert {r["page_id"]: r["text"] for r in page_text.extract(pages, parts=parts).collect()} == {i: story(i) for i in range(40)}
 
 
-def test_longest_common_lines():
+def test_copies_between_pages_do_not_hide_the_frame(spark):
+    """Made-up pages whose frame is in plain blocks, longer than the stories, and which occur up to nine times."""
+    frame = "<div>Welcome to the gazette of the long river valley</div><div>{}</div><div>All rights of this site are kept</div>"
+    stories = ["Snow fell on Monday", "A bridge opens soon", "Two cats won prizes", "Bread costs more now", "The choir sings tonight"]
+    rows = [(10 * i + n, f"http://h.example/{i}/{n}", frame.format(t)) for i, t in enumerate(stories) for n in range(9 if i % 2 else 1)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for parts in (1, 4, 23):
+        assert {r["page_id"]: r["text"] for r in page_text.extract(pages, parts=parts).collect()} == {
+            i: stories[i // 10] for i, _, _ in rows
+        }
+
+
+def test_an_edited_copy_keeps_its_story():
+    story = [f"<p>Sentence {i} of a story about rivers and boats</p>" for i in range(9)]
+    read = lambda lines: page_text.read_source("h", "".join(lines))
+    edited = [*story[:4], "<p>Sentence 4 of a story about rivers and ships</p>", *story[5:]]
+    assert page_text.main_text(read(story), [read(edited)], [read(story[:7])]).count("\n") == 8
+
+
+def longest_common(a, b) -> int:
+    row = [0] * (len(b) + 1)
+    for x in a:
+        left = 0
+        for j, y in enumerate(b, 1):
+            left, row[j] = row[j], left + 1 if x == y else max(row[j], row[j - 1])
+    return row[-1]
+
+
+def is_subsequence(part, whole) -> bool:
+    rest = iter(whole)
+    return all(x in rest for x in part)
+
+
+def test_longest_common_lines(monkeypatch):
     assert page_text.common_lines([1, 2, 3, 4, 5], [2, 9, 4, 5, 1]) == {1, 3, 4}
     assert page_text.common_lines([], [1]) == set()
+    draw = random.Random(3)
+    for bits in (1 << 26, 20):
+        monkeypatch.setattr(page_text, "ALIGNED_BITS", bits)
+        for _ in range(400):
+            a, b = ([draw.randrange(6) for _ in range(draw.randrange(30))] for _ in range(2))
+            common = [a[i] for i in sorted(page_text.common_lines(a, b))]
+            assert len(common) == longest_common(a, b) and is_subsequence(common, b)
+
+
+def test_thousands_of_equal_lines_align_quickly():
+    started = time.perf_counter()
+    assert len(page_text.common_lines([1, 2] * 3000 + [3], [4, 2, 1] * 3000)) >= 5999
+    assert time.perf_counter() - started < 5
 
 
 def test_personal_data_kinds():
