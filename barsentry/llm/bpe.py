@@ -15,7 +15,7 @@ import hashlib
 import json
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -31,6 +31,8 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 PRE_TOKENS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+_WORD_START = regex.compile(r"(?<=\S) (?=\S)")
+_WIDE_SPACE = regex.compile(r" \s|\s ")
 # What continues a pre-token whose last character is of the given kind.
 _LETTERS = regex.compile(r"\p{L}+")
 _NUMBERS = regex.compile(r"\p{N}+")
@@ -105,20 +107,22 @@ class Vocabulary:
         return farthest
 
     def encode_words(self, text: str) -> bytes:
-        """Ids of text whose first and last pre-tokens are complete."""
+        """Ids of text whose first and last pre-tokens are complete, by a compiled library."""
         return self._words.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of a short run of bytes, lowest-ranked merge first."""
         ids = [self.byte_ids[b] for b in piece]
         rank_of, never = self.ranks.get, len(self.merged)
-        while len(ids) > 1:
-            ranks = [rank_of(pair, never) for pair in zip(ids, ids[1:])]
-            best = min(ranks)
-            if best == never:
-                break
+        ranks = [rank_of(pair, never) for pair in zip(ids, ids[1:])]
+        while ranks and (best := min(ranks)) < never:
             at = ranks.index(best)
             ids[at : at + 2] = [self.merged[best]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank_of((ids[at - 1], ids[at]), never)
+            if at < len(ranks):
+                ranks[at] = rank_of((ids[at], ids[at + 1]), never)
         return ids
 
 
@@ -153,19 +157,60 @@ class PieceTransducer:
         yield from self._v.merge(rest)
 
 
+class WordEncoder:
+    """Encodes text by passing each pre-token through the transducer, once while its ids are remembered."""
+
+    HELD = 1 << 17  # words and pre-tokens remembered at a time
+    LONGEST = 64  # characters of a remembered one
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._transducer = PieceTransducer(vocabulary)
+        self._pieces = _Remembered(self._piece)
+        self._words = _Remembered(lambda word: self._pre_tokens(" " + word))
+
+    def __call__(self, text: str) -> bytes:
+        """Ids of text whose first and last pre-tokens are complete."""
+        # a single space between two other characters always begins a pre-token
+        words = text.split(" ") if _WIDE_SPACE.search(text) is None else _WORD_START.split(text)
+        return self._pre_tokens(words[0]) + b"".join(map(self._words.__getitem__, words[1:]))
+
+    def _pre_tokens(self, text: str) -> bytes:
+        return b"".join(map(self._pieces.__getitem__, PRE_TOKENS.findall(text)))
+
+    def _piece(self, piece: str) -> bytes:
+        return array("I", [*self._transducer.feed(piece.encode()), *self._transducer.finish()]).tobytes()
+
+
+class _Remembered(dict):
+    """Results of a function of text; all are forgotten when there are too many."""
+
+    def __init__(self, function: Callable[[str], bytes]):
+        super().__init__()
+        self._function = function
+
+    def __missing__(self, text: str) -> bytes:
+        found = self._function(text)
+        if len(text) <= WordEncoder.LONGEST:
+            if len(self) >= WordEncoder.HELD:
+                self.clear()
+            self[text] = found
+        return found
+
+
 class StreamingEncoder:
     """Encodes text that arrives in parts of any size, holding a bounded buffer.
 
     Ids come as bytes, four for each token (little-endian, unsigned). Text up to
     the last space between two words can't change any more and is encoded at
-    once; a long stretch without one goes through the ``PieceTransducer``.
+    once by ``words``; a long stretch without one goes through the ``PieceTransducer``.
     Special tokens are not looked for here; ``TextEncoder`` cuts them out first.
     """
 
     MARGIN = 3  # characters that decide where a contraction or white space ends
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, words: Callable[[str], bytes] | None = None):
         self._vocabulary = vocabulary
+        self._words = words or vocabulary.encode_words
         self._piece = PieceTransducer(vocabulary)
         self._text = ""
         self._run: regex.Pattern | None = None  # what continues the pre-token in progress
@@ -184,11 +229,11 @@ class StreamingEncoder:
         if self._run is not None:
             yield self._continue_run(last)
         if self._run is None and last:
-            yield self._vocabulary.encode_words(self._text)
+            yield self._words(self._text)
             self._text = ""
         elif self._run is None:
             if cut := _last_word_start(self._text):
-                yield self._vocabulary.encode_words(self._text[:cut])
+                yield self._words(self._text[:cut])
                 self._text = self._text[cut:]
             if len(self._text) > self._vocabulary.lookahead:
                 yield self._long_piece()
@@ -243,9 +288,9 @@ class TextEncoder:
 
     PART = 1 << 16  # characters
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, words: Callable[[str], bytes] | None = None):
         self.vocabulary = vocabulary
-        self._stream = StreamingEncoder(vocabulary)
+        self._stream = StreamingEncoder(vocabulary, words)
         names = sorted(vocabulary.special, key=len, reverse=True)
         self._special = regex.compile("|".join(map(regex.escape, names))) if names else None
 
@@ -287,6 +332,13 @@ def worker_encoder(definition: str) -> TextEncoder:
     return TextEncoder(Vocabulary(definition))
 
 
+@lru_cache(maxsize=2)
+def worker_transducer(definition: str) -> TextEncoder:
+    """As ``worker_encoder``, with every pre-token encoded by the transducer instead of a library."""
+    vocabulary = Vocabulary(definition)
+    return TextEncoder(vocabulary, WordEncoder(vocabulary))
+
+
 def shipped_vocabulary(spark: SparkSession, path: str | None = None):
     """A broadcast of the vocabulary file (a few megabytes at any corpus size)."""
     with open(path or vocabulary_file(), encoding="utf-8") as file:
@@ -345,7 +397,7 @@ def _per_text(docs, id_col, text_col, vocabulary, returns, schema, result) -> Da
     shipped = shipped_vocabulary(docs.sparkSession, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(shipped.value)
+        encoder = worker_transducer(shipped.value)
 
         def rows():
             for batch in batches:

@@ -34,11 +34,12 @@ def random_texts(count: int, repeat: int = 1):
 
 
 def test_streamed_ids_equal_the_library(vocabulary, library):
-    draw = random.Random(7)
+    draw, transducer = random.Random(7), bpe.WordEncoder(vocabulary)
     for text in [*random_texts(800), *random_texts(60, repeat=400)]:
         want = library.encode(text, add_special_tokens=False).ids
         assert ids(bpe.TextEncoder(vocabulary).encode(text)) == want
-        stream, got, at = bpe.StreamingEncoder(vocabulary), [], 0
+        assert ids(bpe.TextEncoder(vocabulary, transducer).encode(text)) == want
+        stream, got, at = bpe.StreamingEncoder(vocabulary, transducer), [], 0
         while at < len(text):
             step = draw.randint(1, 300)
             got += ids(stream.feed(text[at : at + step]))
@@ -47,6 +48,18 @@ def test_streamed_ids_equal_the_library(vocabulary, library):
         assert got + ids(stream.finish()) == want
 
 
+def test_every_new_word_passes_the_transducer(vocabulary, monkeypatch):
+    seen = []
+    feed = bpe.PieceTransducer.feed
+    monkeypatch.setattr(bpe.PieceTransducer, "feed", lambda self, part: seen.append(part) or feed(self, part))
+    monkeypatch.setattr(bpe.WordEncoder, "HELD", 4)
+    words = bpe.WordEncoder(vocabulary)
+    first = words("one two, two one")
+    assert seen == [b"one", b" two", b",", b" one"]
+    words("a few more words to remember")
+    assert words("one two, two one") == first == vocabulary.encode_words("one two, two one")
+
+
 def test_decoding_of_any_ids(vocabulary, library):
     draw = random.Random(9)
     for _ in range(500):
