@@ -125,13 +125,28 @@ def test_bounds_never_exceed_a_packing():
 
 
 def test_counts_follow_edits(vocabulary):
-    draw = random.Random(11)
-    for text in random_texts(1500):
-        places = sorted(draw.sample(range(len(text) + 1), min(len(text) + 1, 4) // 2 * 2))
-        edits = [(a, b, draw.choice(["", " ", "x", "'s\n", " q "])) for a, b in zip(places[::2], places[1::2])]
-        tree = token_counts.CountTree(text, vocabulary, leaf_chars=5)
-        tree.edit(edits)
-        assert tree.total == len(vocabulary.encode_words(personal_data.apply_edits(text, edits))) // 4
+    draw, encoder = random.Random(11), bpe.TextEncoder(vocabulary)
+    for text in random_texts(1000):
+        tree = token_counts.CountTree(text, encoder, leaf_chars=5)
+        for _ in range(3):
+            places = sorted(draw.sample(range(len(text) + 1), min(len(text) + 1, 4) // 2 * 2))
+            new = ["", " ", "x", "'s\n", " q ", "one two three four", "<|endoftext|>"]
+            edits = [(a, b, draw.choice(new)) for a, b in zip(places[::2], places[1::2])]
+            tree.edit(edits)
+            text = personal_data.apply_edits(text, edits)
+            assert tree.text == text and tree.total == len(encoder.encode(text)) // 4
+            tree = token_counts.CountTree(text, encoder, leaf_chars=5, leaves=tree.leaves)
+
+
+def test_stored_trees_encode_only_what_an_edit_touches(documents, odd_documents, library):
+    trees = token_counts.count_trees(documents([(1, "some words " * 5000), (2, "a <|endoftext|> b"), (None, None)]))
+    for start, new in ((20_000, "other"), (40_000, None), (3, "")):
+        edits = trees.sparkSession.createDataFrame([(1, start, start + 4, new), (99, 0, 1, "x")], "doc_id long, start int, end int, text string")
+        trees = token_counts.edit_trees(trees.drop("reencoded_chars"), edits)
+        rows = {r["doc_id"]: r for r in trees.collect()}
+        assert len(rows) == 3 and 0 < rows[1]["reencoded_chars"] < 2000 and rows[2]["reencoded_chars"] == 0
+        assert all(r["n_tokens"] == len(library.encode(r["text"], add_special_tokens=False).ids) for r in rows.values())
+    assert token_counts.edit_trees(token_counts.count_trees(odd_documents), edits.limit(0)).count() == odd_documents.count()
 
 
 def test_counts_of_odd_rows(odd_documents):
