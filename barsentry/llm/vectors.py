@@ -1,18 +1,21 @@
 """Near-duplicate vectors by p-stable hashing.
 
 A vector is scaled to length one and projected onto random directions. Each
-projection is cut into steps; ten steps together name a bucket. Vectors at a
-small Euclidean distance often share a bucket, and over 32 tables of buckets a
-pair with cosine 0.9 meets at least once with a probability of 0.99, closer
-pairs almost surely. Vectors that meet are compared exactly. A large bucket is
-cut into blocks, and each pair of blocks is compared on its own, so that no task
-has to hold more than two blocks of it.
+projection is cut into steps; several steps together name a bucket. The more
+vectors there are, the more steps name one, so that unrelated vectors seldom
+meet, and the more tables of buckets there are, so that a pair at the wanted
+cosine meets at least once with a probability of 0.995, closer pairs almost
+surely. Vectors that meet are compared exactly. A large bucket is cut into
+blocks, and each pair of blocks is compared on its own, so that no task has to
+hold more than two blocks of it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from math import ceil, erf, exp, log, pi, sqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +24,41 @@ from pyspark.sql import functions as F
 
 from barsentry.llm.batches import bounded_batches, durable, whole_keys
 from barsentry.llm.components import LocalComponents, connected_components
+from barsentry.session import stored
 
 MIN_COSINE = 0.9
-TABLES = 32
-STEPS = 10
+MISSED = 0.005  # chance that a pair at the least cosine never meets
+STRANGERS = 128  # unrelated vectors that a vector may meet in a table
 STEP_WIDTH = 2.0
 SEED = 42
 BLOCK_ROWS = 1 << 14
 TILE = 1024
 
 
+class Hashing(NamedTuple):
+    """How many tables of buckets there are, and how many steps name a bucket."""
+
+    tables: int
+    steps: int
+
+
+def same_step(cosine: float) -> float:
+    """The chance that two vectors of length one fall into the same step of a random projection."""
+    wide = STEP_WIDTH / sqrt(2 - 2 * cosine)
+    return erf(wide / sqrt(2)) - 2 / (sqrt(2 * pi) * wide) * (1 - exp(-wide * wide / 2))
+
+
+def hashing_for(count: int, min_cosine: float = MIN_COSINE) -> Hashing:
+    """The tables and steps for ``count`` vectors.
+
+    Tables grow as a small power of the count (0.27 at a cosine of 0.9), and so
+    do the comparisons of each vector.
+    """
+    steps = max(1, ceil(log(max(1, count / STRANGERS)) / -log(same_step(0))))
+    met = same_step(min(min_cosine, 1 - 1e-9)) ** steps
+    return Hashing(ceil(log(MISSED) / log(1 - met)), steps)
+
+
 @lru_cache(maxsize=8)
 def _directions(size: int, tables: int, steps: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     draw = np.random.default_rng([SEED, size, tables, steps])
@@ -46,8 +74,9 @@ def unit_vectors(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt(np.square(rows).sum(axis=1, keepdims=True))
 
 
-def bucket_names(units: np.ndarray, tables: int = TABLES, steps: int = STEPS) -> np.ndarray:
+def bucket_names(units: np.ndarray, hashing: Hashing) -> np.ndarray:
     """The bucket of each vector in each table."""
+    tables, steps = hashing
     across, shift, mix = _directions(units.shape[1], tables, steps)
     cells = np.floor((units @ across + shift) / STEP_WIDTH).astype(np.int64)
     with np.errstate(over="ignore"):
@@ -100,7 +129,7 @@ def _bucket_links(table: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarr
         yield node[a + some], links[some], node[a + groups.root[some]]
 
 
-def _named(distinct: DataFrame) -> DataFrame:
+def _named(distinct: DataFrame, hashing: Hashing) -> DataFrame:
     """Distinct vectors with their size and the names of their buckets."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,11 +137,11 @@ def _named(distinct: DataFrame) -> DataFrame:
             vectors = batch["embedding"]
             sizes = np.diff(vectors.offsets.to_numpy())
             flat, ends = vectors.flatten().to_numpy(), np.cumsum(sizes)
-            names = np.zeros((len(batch), TABLES), np.int32)
+            names = np.zeros((len(batch), hashing.tables), np.int32)
             for size in np.unique(sizes):
                 rows = np.flatnonzero(sizes == size)
                 places = ends[rows, None] - size + np.arange(size)
-                names[rows] = bucket_names(unit_vectors(flat[places]))
+                names[rows] = bucket_names(unit_vectors(flat[places]), hashing)
             arrays = [batch["node"], batch["copies"], vectors, pa.array(sizes.astype(np.int32)), pa.array(list(names), pa.list_(pa.int32()))]
             yield pa.RecordBatch.from_arrays(arrays, names=["node", "copies", "embedding", "size", "names"])
 
@@ -127,30 +156,18 @@ def _dealt(named: DataFrame, block_rows: int) -> DataFrame:
 
     Buckets of up to ``block_rows`` vectors are one block, paired with itself.
     """
-    sizes = named.select("size", F.posexplode("names").alias("tbl", "bucket")).groupBy("tbl", "bucket", "size").count()
-    # there are few large buckets: each takes up block_rows vectors of its table
-    large = {(r["tbl"], r["bucket"], r["size"]): -(-r["count"] // block_rows) for r in sizes.filter(F.col("count") > block_rows).collect()}
-    place = pa.struct([(c, pa.int32()) for c in ("tbl", "bucket", "one", "two", "block")])
-
-    def places(node: int, size: int, names: list[int]) -> Iterator[tuple]:
-        mixed = (node * 0x9E3779B97F4A7C15 & (1 << 64) - 1) >> 32
-        for number, bucket in enumerate(names):
-            blocks = large.get((number, bucket, size), 1)
-            block = mixed % blocks
-            for other in range(blocks):
-                yield number, bucket, min(block, other), max(block, other), block
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = zip(*(batch[c].to_pylist() for c in ("node", "size", "names")), strict=True)
-            found = [[dict(zip(place.names, p, strict=True)) for p in places(*row)] for row in rows]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(place))], names=[*batch.schema.names, "places"])
-
-    kind = named.schema["embedding"].dataType.simpleString()
-    fields = "array<struct<tbl:int,bucket:int,one:int,two:int,block:int>>"
-    return named.mapInArrow(
-        deal, f"node long, copies long, embedding {kind}, size int, names array<int>, places {fields}"
-    ).select("node", "copies", "embedding", "size", "names", F.inline("places"))
+    keys = ["tbl", "bucket", "size"]
+    met = named.select("*", F.posexplode("names").alias("tbl", "bucket"))
+    large = met.groupBy(keys).count().filter(F.col("count") > block_rows)
+    # a stored table has a known size, by which Spark picks the way to join it
+    blocks = stored(large.select(*keys, F.ceil(F.col("count") / block_rows).cast("int").alias("blocks")))
+    dealt = met.join(blocks, keys, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    return dealt.select("node", "copies", "embedding", "names", *keys, "block", other).select(
+        "node", "copies", "embedding", "size", "names", "tbl", "bucket",
+        F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block",
+    )
 
 
 def _distinct_links(distinct: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
@@ -162,7 +179,7 @@ def _distinct_links(distinct: DataFrame, min_cosine: float, block_rows: int) ->
             for node, links, other in _bucket_links(table, min_cosine):
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in (node, links, other)], names=["node", "links", "other"])
 
-    rows = _dealt(durable(_named(distinct)), block_rows)
+    rows = _dealt(stored(_named(distinct, hashing_for(distinct.count(), min_cosine))), block_rows)
     return rows.repartition(*keys).sortWithinPartitions(*keys, "block").mapInArrow(compare, "node long, links long, other long")
 
 

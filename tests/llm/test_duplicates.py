@@ -84,6 +84,21 @@ def test_vectors_equal_pairwise_cosines(spark):
     assert all(got[1000 + i]["kept"] and got[1000 + i]["n_links"] == 0 for i in range(len(odd)))
 
 
+def test_vectors_at_the_least_cosine_are_found():
+    """Made-up pairs with a cosine of exactly 0.9 among vectors of several table sizes."""
+    draw = np.random.default_rng(8)
+    one, two = vectors.unit_vectors(draw.normal(size=(2, 4000, 48)).reshape(8000, 48)).reshape(2, 4000, 48)
+    across = vectors.unit_vectors(two - (one * two).sum(1, keepdims=True) * one)
+    near = 0.9 * one + np.sqrt(1 - 0.81) * across
+    compared = []
+    for count in (2000, 32_000, 1_000_000):
+        hashing = vectors.hashing_for(count)
+        a, b, c = (vectors.bucket_names(v, hashing) for v in (one, near, two))
+        assert (a == b).any(axis=1).mean() > 0.99
+        compared.append(count * (a == c).mean() * hashing.tables)
+    assert compared[1] < 5 * compared[0] and compared[2] < 30 * compared[0]
+
+
 def test_large_buckets_are_compared_in_blocks(spark):
     draw = np.random.default_rng(6)
     points = draw.normal(size=16) + draw.normal(size=(300, 16)) * 0.25
@@ -93,7 +108,7 @@ def test_large_buckets_are_compared_in_blocks(spark):
     whole, cut = ({r["vec_id"]: r for r in vectors.near_duplicates(table, block_rows=n).collect()} for n in (1000, 20))
     assert whole == cut
     assert [cut[i]["component_id"] for i in range(300)] == groups_of(300, lambda i, j: near[i, j])
-    named = vectors._named(table.selectExpr("vec_id as node", "1L as copies", "embedding"))
+    named = vectors._named(table.selectExpr("vec_id as node", "1L as copies", "embedding"), vectors.Hashing(20, 8))
     largest = lambda n: vectors._dealt(named, n).groupBy("tbl", "bucket", "size", "one", "two").count().agg({"count": "max"}).first()[0]
     assert largest(20) < 80 < largest(1000)
 
