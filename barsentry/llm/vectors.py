@@ -93,8 +93,10 @@ def _bucket_links(table: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarr
     node, copies, number, size, one, two, block = (
         table[c].to_numpy() for c in ("node", "copies", "tbl", "size", "one", "two", "block")
     )
-    names = table["names"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
-    bucket = names[np.arange(len(node)), number]
+    # each row has the names of its buckets up to the one it is compared in
+    names = table["names"].combine_chunks().flatten().to_numpy()
+    named = np.r_[0, np.cumsum(number.astype(np.int64) + 1)]
+    bucket = names[named[1:] - 1]
     offsets = np.r_[0, np.cumsum(size)]
     flat = table["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64)
     flat /= np.repeat(np.maximum.reduceat(np.abs(flat), offsets[:-1]), size)
@@ -105,6 +107,7 @@ def _bucket_links(table: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarr
         if b - a < 2:
             continue
         units = flat[offsets[a] : offsets[b]].reshape(b - a, -1)
+        earlier = names[named[a] : named[b]].reshape(b - a, -1)[:, :-1]
         links, groups = None, None
         within = one[a] == two[a]
         end = b - a if within else np.count_nonzero(block[a:b] == one[a])
@@ -120,7 +123,7 @@ def _bucket_links(table: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarr
                     if groups is None:
                         links, groups = np.zeros(b - a, np.int64), LocalComponents(b - a)
                     groups.link(x, y)
-                    first = ~(names[a + x, : number[a]] == names[a + y, : number[a]]).any(axis=1)
+                    first = ~(earlier[x] == earlier[y]).any(axis=1)
                     np.add.at(links, x[first], copies[a + y[first]])
                     np.add.at(links, y[first], copies[a + x[first]])
         if groups is None:
@@ -165,7 +168,7 @@ def _dealt(named: DataFrame, block_rows: int) -> DataFrame:
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     return dealt.select("node", "copies", "embedding", "names", *keys, "block", other).select(
-        "node", "copies", "embedding", "size", "names", "tbl", "bucket",
+        "node", "copies", "embedding", "size", F.slice("names", F.lit(1), F.col("tbl") + 1).alias("names"), "tbl", "bucket",
         F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block",
     )
 
