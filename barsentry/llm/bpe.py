@@ -160,7 +160,7 @@ class PieceTransducer:
 class WordEncoder:
     """Encodes text by passing each pre-token through the transducer, once while its ids are remembered."""
 
-    HELD = 1 << 17  # words and pre-tokens remembered at a time
+    HELD = 1 << 19  # words and pre-tokens remembered at a time
     LONGEST = 64  # characters of a remembered one
 
     def __init__(self, vocabulary: Vocabulary):
