@@ -40,7 +40,7 @@ def run_updates(
         if ledger.is_committed(batch):
             return
         attempt = ledger.new_attempt()
-        ledger.write("updates", batch_df, batch, attempt, by_date=False)
+        ledger.write("updates", batch_df, batch, attempt)
         ledger.commit(batch, attempt)
 
     query = (
@@ -51,7 +51,7 @@ def run_updates(
         .start()
     )
     query.awaitTermination()
-    return ledger.latest("updates", schema, key, by_date=False).drop("batch")
+    return ledger.latest("updates", schema, key).drop("batch")
 
 
 def bar_resample_updates(bars: DataFrame) -> DataFrame:
