@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsentry.operators import validation as val
-from barsentry.sources.feeds import SPOT_BARS
+from barsentry.sources.feeds import FUTURES_BARS, SPOT_BARS
 from barsentry.streaming.ledger import Ledger
 from barsentry.streaming.validation_stream import ValidationStream
 
@@ -34,6 +34,7 @@ def _bars(schema, seed: int) -> list[tuple]:
 
 @pytest.mark.parametrize("kind, table, schema, batch_job", [
     (val.SPOT_KIND, "spot_bars", SPOT_BARS, val.validate_spot),
+    (val.FUTURES_KIND, "futures_bars", FUTURES_BARS, val.validate_futures),
 ])
 def test_validated_stream_equals_batch(spark, scratch_dir, kind, table, schema, batch_job):
     rows = _bars(schema, seed=5)
