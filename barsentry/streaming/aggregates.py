@@ -1,21 +1,25 @@
-"""Streaming aggregations whose every update is kept, newest version winning.
-
-Each aggregation runs in update mode, so Spark's state store holds one
-buffer per key and every micro-batch emits the keys it changed. No watermark
-is set because late lines must still count; the state grows with the number
-of keys (bars, snapshots, minutes), not with the number of lines. Updates go
-to a :class:`~barsentry.streaming.ledger.Ledger`, so a restarted stream neither
-loses nor repeats a batch.
+"""Streaming aggregations whose every update is kept.
+
+Bars and request counts run in update mode: Spark's state store holds one buffer
+per key, every micro-batch emits the keys it changed and the newest version wins.
+Their state grows with the number of keys, not with the number of lines. Row
+counts need no state, however many keys there are: each micro-batch adds the rows
+it brought per key, and their sum is the count. No watermark is set because late
+lines must still count. Both go to a :class:`~barsentry.streaming.ledger.Ledger`,
+so a restarted stream neither loses nor repeats a batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from barsentry.functions.arith import is_true
 from barsentry.operators.analytics import right_closed_label
-from barsentry.sources.feeds import FEED_SCHEMAS, clean_floats, option_expiry
+from barsentry.sources.feeds import FEED_SCHEMAS, clean_floats
 from barsentry.streaming.ledger import Ledger
 
 
@@ -29,29 +33,45 @@ def read_feed_stream(spark: SparkSession, source: str, table: str, files_per_bat
     return clean_floats(raw)
 
 
-def run_updates(
-    spark: SparkSession, updates: DataFrame, key: list[str], root: str, checkpoint: str
-) -> DataFrame:
-    """Run an update-mode aggregation to the end of its input; newest row per key."""
-    ledger = Ledger(spark, root)
-    schema = updates.schema
+def _run(stream: DataFrame, mode: str, ledger: Ledger, table: str, of_batch: Callable, checkpoint: str) -> None:
+    """Write what ``of_batch`` makes of every micro-batch to the ledger, to the end of the input."""
 
     def process(batch_df: DataFrame, batch: int) -> None:
         if ledger.is_committed(batch):
             return
         attempt = ledger.new_attempt()
-        ledger.write("updates", batch_df, batch, attempt)
+        ledger.write(table, of_batch(batch_df), batch, attempt)
         ledger.commit(batch, attempt)
 
     query = (
-        updates.writeStream.outputMode("update")
+        stream.writeStream.outputMode(mode)
         .foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return ledger.latest("updates", schema, key).drop("batch")
+
+
+def run_updates(
+    spark: SparkSession, updates: DataFrame, key: list[str], root: str, checkpoint: str
+) -> DataFrame:
+    """Run an update-mode aggregation to the end of its input; newest row per key."""
+    ledger = Ledger(spark, root)
+    _run(updates, "update", ledger, "updates", lambda changed: changed, checkpoint)
+    return ledger.latest("updates", updates.schema, key).drop("batch")
+
+
+def run_counts(spark: SparkSession, rows: DataFrame, key: list[str], root: str, checkpoint: str) -> DataFrame:
+    """Count a stream's rows per key to the end of its input."""
+    ledger = Ledger(spark, root)
+
+    def counted(new: DataFrame) -> DataFrame:
+        return new.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+
+    _run(rows.select(*key), "append", ledger, "counts", counted, checkpoint)
+    schema = StructType([*rows.select(*key).schema.fields, StructField("n", LongType())])
+    return ledger.read("counts", schema).groupBy(*key).agg(F.sum("n").alias("n"))
 
 
 def bar_resample_updates(bars: DataFrame) -> DataFrame:
@@ -66,12 +86,6 @@ def bar_resample_updates(bars: DataFrame) -> DataFrame:
     )
 
 
-def chain_count_updates(options: DataFrame) -> DataFrame:
-    """Rows per (symbol, snapshot, expiry, strike) as a streaming aggregation."""
-    o = options.withColumn("expiry", option_expiry(F.col("src_file")))
-    return o.groupBy("symbol", "timestamp", "expiry", "strike").agg(F.count(F.lit(1)).alias("n"))
-
-
 def request_latency_updates(requests: DataFrame, slow_ms: float = 100.0) -> DataFrame:
     """Per endpoint and minute of arrival: requests, slow requests, worst latency."""
     g = requests.groupBy("endpoint", F.window("received_at", "1 minute").alias("w")).agg(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from barsentry.operators.validation import FUTURES_KIND, SPOT_KIND
 from barsentry.session import configure
+from barsentry.sources.feeds import option_expiry
 from barsentry.streaming import aggregates as ag
 from barsentry.streaming.validation_stream import ValidationStream, run
 
@@ -46,10 +47,10 @@ def bar_resample(spark: SparkSession, source: str, state: str, files_per_batch:
 def chain_completeness(spark: SparkSession, source: str, state: str, files_per_batch: int = 1) -> DataFrame:
     """Strike groups without exactly one call and one put, as snapshot lines arrive."""
     configure(spark)
-    updates = ag.chain_count_updates(ag.read_feed_stream(spark, source, "option_quotes", files_per_batch))
+    options = ag.read_feed_stream(spark, source, "option_quotes", files_per_batch)
     key = ["symbol", "timestamp", "expiry", "strike"]
-    counts = ag.run_updates(spark, updates, key, f"{state}/ledger", f"{state}/checkpoint")
-    return counts.filter(F.col("n") != 2).select(*key, "n")
+    options = options.withColumn("expiry", option_expiry(F.col("src_file")))
+    return ag.run_counts(spark, options, key, f"{state}/ledger", f"{state}/checkpoint").filter(F.col("n") != 2)
 
 
 def request_latency(spark: SparkSession, source: str, state: str, files_per_batch: int = 1) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from barsentry.operators import validation as val
-from barsentry.sources.feeds import FUTURES_BARS, SPOT_BARS
+from barsentry.sources.feeds import FUTURES_BARS, OPTION_QUOTES, SPOT_BARS
+from barsentry.streaming import jobs
 from barsentry.streaming.ledger import Ledger
 from barsentry.streaming.validation_stream import ValidationStream
 
@@ -54,3 +56,21 @@ def test_commits_are_read_without_a_spark_job(spark, scratch_dir):
     ledger.commit(3, "a")
     assert ledger.is_committed(3) and not ledger.is_committed(4)
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup("commits")
+
+
+def test_chain_counts_keep_no_state(spark, scratch_dir):
+    def arrive(number: int, sides: list[tuple[int, str]]):
+        row = {"symbol": "A", "timestamp": dt.datetime(2025, 8, 21, 9, 15), "src_file": "chain/A/2025-08-21_2025-08-28.csv"}
+        rows = [row | {"strike": strike, "side": side, "line_no": number * 10 + i} for i, (strike, side) in enumerate(sides)]
+        values = [tuple(r.get(f.name) for f in OPTION_QUOTES) for r in rows]
+        spark.createDataFrame(values, OPTION_QUOTES).coalesce(1).write.parquet(f"{scratch_dir}/in/{number}")
+
+    def incomplete() -> set[tuple[int, int]]:
+        found = jobs.chain_completeness(spark, f"{scratch_dir}/in/*", f"{scratch_dir}/state")
+        return {(r["strike"], r["n"]) for r in found.collect()}
+
+    arrive(0, [(100, "CE"), (100, "PE"), (110, "CE"), (120, "CE")])
+    assert incomplete() == {(110, 1), (120, 1)}
+    arrive(1, [(110, "PE"), (100, "PE")])
+    assert incomplete() == {(100, 3), (120, 1)}
+    assert not os.path.exists(f"{scratch_dir}/state/checkpoint/state")
