@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from barsentry.functions import decode_mask
 from barsentry.operators import validation as val
 from barsentry.sources.feeds import FUTURES_BARS, OPTION_QUOTES, SPOT_BARS
 from barsentry.streaming import jobs
@@ -48,6 +49,9 @@ def test_validated_stream_equals_batch(spark, scratch_dir, kind, table, schema,
     got = stream.current_rows()
     assert sorted(map(str, got.collect())) == sorted(map(str, want.select(*got.columns).collect()))
     assert want.filter(F.col("anomaly_code").bitwiseAND(2) != 0).count() > 0
+    findings = want.select("symbol", F.explode(decode_mask(F.col("anomaly_code"))).alias("anomaly_type"))
+    counts = findings.groupBy("symbol", "anomaly_type").count()
+    assert {tuple(r) for r in stream.current_counts().collect()} == {tuple(r) for r in counts.collect()}
 
 
 def test_commits_are_read_without_a_spark_job(spark, scratch_dir):
