@@ -5,8 +5,8 @@ by address, each is compared with the nearest other pages of its site, and text
 lines that both have, in the same order, are taken for the site's own and
 deleted. Copies of a page say nothing about its site and are passed over. Markup
 says the rest: what it declares to be navigation, advertising and the like goes
-in any case, and an article it declares is kept whole, because articles quote
-and repeat each other.
+in any case. Articles quote and repeat each other, so of an article it declares
+only those lines go that all other stories near it have too.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from barsentry.session import stored
 ARTICLE, MAIN, OPEN, SITE = range(4)  # what markup says about a line
 COPY_SHARE = 0.5  # pages that share more text than this may be copies of each other
 REACH = 3  # different pages looked at on either side for one that is no copy
+WITNESSES = REACH + 1  # other stories, on both sides, that must have a line of an article for it to be the site's
 ALIGNED_BITS = 1 << 26  # pairs of lines whose alignment is kept in memory at once
 
 _TOKEN = re.compile(
@@ -232,11 +233,30 @@ def site_lines(page: Source, before: Iterable[Source], after: Iterable[Source])
     return found
 
 
+def recurring_lines(page: Source, others: Iterable[Source]) -> set[int]:
+    """Places of the lines in a declared article that every near page with another story has too, in the same order.
+
+    Stories quote each other and share passages, so at least ``WITNESSES`` of them must agree.
+    """
+    article = {i: len(text) for i, (zone, text) in enumerate(page.lines) if zone == ARTICLE}
+    found: set[int] | None = None
+    stories = 0
+    for other in others:
+        both = common_lines(page.prints, other.prints) & article.keys()
+        if sum(article[i] for i in both) <= COPY_SHARE * sum(article.values()):
+            found = both if found is None else found & both
+            stories += 1
+            if not found:
+                break
+    return found if found and stories >= WITNESSES else set()
+
+
 def main_text(page: Source, before: Iterable[Source] = (), after: Iterable[Source] = ()) -> str:
-    """The article that markup declares, or else what is left once the site's own lines are deleted."""
+    """The article that markup declares, or else the page, once the site's own lines are deleted."""
     zones = {zone for zone, _ in page.lines}
     if ARTICLE in zones:
-        return "\n".join(text for zone, text in page.lines if zone == ARTICLE)
+        shared = recurring_lines(page, [*before, *after])
+        return "\n".join(text for i, (zone, text) in enumerate(page.lines) if zone == ARTICLE and i not in shared)
     shared = site_lines(page, before, after) if zones & {MAIN, OPEN} else set()
     for wanted in (MAIN, OPEN):
         if kept := [text for i, (zone, text) in enumerate(page.lines) if zone == wanted and i not in shared]:

@@ -10,6 +10,23 @@ import corpus_pipeline
 from barsentry.llm import page_text, personal_data, quality
 
 
+def test_notice_that_all_stories_have_is_no_part_of_an_article():
+    def read(*blocks: str):
+        return page_text.read_source("h", f"<article>{''.join(f'<p>{b}</p>' for b in blocks)}</article>")
+
+    notice, quote = "Prices may change", "A line that one story quotes from another"
+    story = "The harbour opened a new pier on Monday, and the first ferry left before the band had played"
+    page = read(story, quote, notice)
+    one, *others = (
+        read(text, *more, notice) for text, more in {
+            "Rain fell over the hills for nine days": [quote], "The choir sang to a full house again": [],
+            "A new bakery replaced the bank": [], "Nobody claimed the lost bicycle": [],
+        }.items()
+    )
+    assert page_text.main_text(page, [one, others[0]], others[1:]).splitlines() == [story, quote]
+    assert page_text.main_text(page, [one], others[:1]).splitlines() == [story, quote, notice]
+
+
 def test_article_without_the_rest_of_the_page():
     page = """<html><head><title>T</title><script>var t="</p>";</script></head><body class="has-sidebar"><header>Site</header>
     <nav><ul><li>Home</ul></nav><div class="cookie-notice">Accept</div><article><h1>Head &amp; line</h1><p>One <b>two<br>
