@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from barsentry.operators.validation import validate_spot
 from barsentry.plans import crosscheck_jobs, lookup_jobs
+from barsentry.sources import feeds
 
 
 def _plan(df) -> str:
@@ -54,3 +56,10 @@ def test_lookups_read_only_asked_dates(spark, sf0001, lookup):
     stores = [scan for i in range(leaves.size()) if "trade_date" in (scan := leaves.apply(i).toString())]
     assert stores and all("IN dynamicpruning" in scan for scan in stores)
     assert "EvalPython" not in _plan(answers)
+
+
+def test_repeated_times_are_found_among_the_rows_shuffled_anyway(spark, sf0001):
+    """A filter on one of two uses of the feed would make Spark collapse its copies twice."""
+    reps = validate_spot(feeds.spot_bars(spark, sf0001)).reps
+    plan = reps._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "isnotnull(timestamp" in line]
